@@ -40,11 +40,21 @@ def layout_rows(orders: DataFrame) -> DataFrame:
     return with_status_day(orders.select(*ORDER_COLUMNS))
 
 
+def _write_tasks(spark: SparkSession, num_partitions: int | None) -> int:
+    """Tasks of a layout write: given, else the session's shuffle partitions
+    (at least four per core, as file creation waits on storage).  The number
+    is fixed, so adaptive execution does not merge the write into a few
+    tasks that would each open thousands of partition files in turn."""
+    if num_partitions:
+        return num_partitions
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
+
+
 def _write(rows: DataFrame, path: str, mode: str, num_partitions: int | None,
            dynamic: bool) -> None:
     keys = [F.col(c) for c in _CLUSTER_COLUMNS]
-    ranged = (rows.repartitionByRange(num_partitions, *keys) if num_partitions
-              else rows.repartitionByRange(*keys))
+    ranged = rows.repartitionByRange(_write_tasks(rows.sparkSession, num_partitions), *keys)
     writer = ranged.sortWithinPartitions(*keys).write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -65,8 +75,8 @@ def write_order_layout(orders: DataFrame, path: str,
 
 
 def read_order_layout(spark: SparkSession, path: str) -> DataFrame:
-    """The layout folder with its partition columns."""
-    return spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(path)
+    """The layout folder with its partition columns, in layout column order."""
+    return spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(path).select(*LAYOUT_COLUMNS)
 
 
 def recent_orders_from_layout(layout: DataFrame, companies: DataFrame,
@@ -158,8 +168,10 @@ def _clear_partitions(spark: SparkSession, path: str, keys: list[str]) -> None:
     overwrite through a temporary external table lets Spark remove the old
     files; dropping the table afterwards keeps the data."""
     name = f"orderlens_layout_{uuid.uuid4().hex}"
+    empty = f"{name}_empty"
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ORDER_LAYOUT_SCHEMA.fields)
-    data_cols = ", ".join(ORDER_COLUMNS[i] for i in (0, 1, 3, 4, 5, 6))
+    data_cols = ", ".join(c for c in ORDER_COLUMNS if c not in PARTITION_COLUMNS)
+    spark.createDataFrame([], ORDER_LAYOUT_SCHEMA).createOrReplaceTempView(empty)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
               f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{path}'")
     try:
@@ -171,9 +183,10 @@ def _clear_partitions(spark: SparkSession, path: str, keys: list[str]) -> None:
                 f"status_day = DATE'{day}'" if day != "-" else "status_day = NULL",
             ])
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
-                      f"SELECT {data_cols} FROM {name} WHERE false")
+                      f"SELECT {data_cols} FROM {empty}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(empty)
 
 
 # ---------------------------------------------------------------- entry points

@@ -2,21 +2,22 @@
 
 A job that must replace a table it also reads (a merge) cannot overwrite the
 folder in place without a window in which readers see nothing.  Instead each
-run writes the whole new table to the next folder ``v<n>`` under the table
-folder; Spark's committer writes ``_SUCCESS`` there only when the job has
-committed.  Readers take the highest committed snapshot, so a run that stops
-midway leaves no partial table behind: its folder has no ``_SUCCESS`` and is
-ignored, and the rerun writes the next number.
+run writes the whole new table to a new folder ``v<n>-<token>`` under the
+table folder; Spark's committer writes ``_SUCCESS`` there only when the job
+has committed.  Readers take the committed snapshot with the highest number,
+so a run that stops midway leaves no partial table behind: its folder has no
+``_SUCCESS`` and is ignored, and the rerun writes a fresh folder.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_SNAPSHOT = re.compile(r"^v(\d+)$")
+_SNAPSHOT = re.compile(r"^v(\d+)(?:-[0-9a-f]+)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -25,34 +26,50 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _snapshots(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
+def _snapshots(spark: SparkSession, table_dir: str) -> list[tuple[int, bool, str]]:
+    """(number, committed, folder name) of every snapshot folder, sorted."""
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
-        m = _SNAPSHOT.match(status.getPath().getName())
+        name = status.getPath().getName()
+        m = _SNAPSHOT.match(name)
         if m and status.isDirectory():
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(m.group(1)), bool(done)))
+            found.append((int(m.group(1)), bool(done), name))
     return sorted(found)
 
 
-def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest committed snapshot, or None."""
-    done = [n for n, ok in _snapshots(spark, table_dir) if ok]
-    return f"{table_dir.rstrip('/')}/v{done[-1]}" if done else None
+def latest_snapshot(spark: SparkSession, table_dir: str,
+                    at_most: int | None = None) -> str | None:
+    """Path of the committed snapshot with the highest number (not above
+    ``at_most`` when given), or None."""
+    done = [(n, name) for n, ok, name in _snapshots(spark, table_dir)
+            if ok and (at_most is None or n <= at_most)]
+    return f"{table_dir.rstrip('/')}/{done[-1][1]}" if done else None
 
 
-def read_snapshot(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame | None:
-    path = latest_snapshot(spark, table_dir)
+def committed_number(spark: SparkSession, table_dir: str, number: int) -> bool:
+    """True when a snapshot with this number has committed."""
+    return any(n == number and ok for n, ok, _ in _snapshots(spark, table_dir))
+
+
+def read_snapshot(spark: SparkSession, table_dir: str, schema: StructType,
+                  at_most: int | None = None) -> DataFrame | None:
+    path = latest_snapshot(spark, table_dir, at_most)
     return spark.read.schema(schema).parquet(path) if path else None
 
 
-def write_snapshot(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as the next snapshot of ``table_dir``; returns its path."""
+def write_snapshot(df: DataFrame, table_dir: str, number: int | None = None) -> str:
+    """Write ``df`` as a new snapshot of ``table_dir`` and return its path.
+
+    Without ``number`` it takes the next number after every existing folder.
+    """
     spark = df.sparkSession
-    taken = [n for n, _ in _snapshots(spark, table_dir)]
-    path = f"{table_dir.rstrip('/')}/v{(taken[-1] + 1) if taken else 1}"
+    if number is None:
+        taken = [n for n, _, _ in _snapshots(spark, table_dir)]
+        number = (taken[-1] + 1) if taken else 1
+    path = f"{table_dir.rstrip('/')}/v{number}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -40,11 +40,25 @@ def read_order_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, table_path(tables_dir, "order_dump"), ORDER_DUMP_SCHEMA)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def _stream(spark: SparkSession, path: str, schema: StructType,
             max_files_per_trigger: int | None) -> DataFrame:
+    """A stream of the Parquet files under ``path``; a single file is read
+    as a stream of one file."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        # The file source takes a folder or a glob; a one-name glob selects
+        # exactly this file.
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        path = f"{parent}/{{{name}}}"
     return reader.parquet(path)
 
 
