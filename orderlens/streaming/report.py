@@ -18,6 +18,7 @@ days); the per-order state lives in the state store, partitioned by order id.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -92,14 +93,16 @@ def start_recent_orders_stream(spark: SparkSession, source: str, companies: Data
         previous = read_snapshot(spark, output, REPORT_SCHEMA, at_most=number - 1)
         if previous is None:
             previous = spark.createDataFrame([], REPORT_SCHEMA)
-        batch = batch.persist()
-        try:
-            keep = of_companies(of_type(batch, operation_type), ids).filter(window.contains())
-            added = join_dimension(keep, comps, "company_id").select(*report_columns())
-            kept = previous.join(batch.select("order_id"), "order_id", "left_anti")
-            write_snapshot(kept.select(*REPORT_COLUMNS).unionByName(added), output, number)
-        finally:
-            batch.unpersist()
+        # The changed orders are used twice (rows to add, ids to remove), so
+        # they are written once and read back instead of recomputing the
+        # stateful step.  Writing also cuts the batch's lineage.
+        staged = f"{output}/_changes/batch-{number}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(staged)
+        changes = spark.read.schema(batch.schema).parquet(staged)
+        keep = of_companies(of_type(changes, operation_type), ids).filter(window.contains())
+        added = join_dimension(keep, comps, "company_id").select(*report_columns())
+        kept = previous.join(changes.select("order_id"), "order_id", "left_anti")
+        write_snapshot(kept.select(*REPORT_COLUMNS).unionByName(added), output, number)
 
     writer = (changed.writeStream.outputMode("update").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))
