@@ -182,8 +182,24 @@ def _clear_partitions(spark: SparkSession, path: str, keys: list[str]) -> None:
                 f"operation_type = {op_type}" if op_type != "-" else "operation_type = NULL",
                 f"status_day = DATE'{day}'" if day != "-" else "status_day = NULL",
             ])
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
-                      f"SELECT {data_cols} FROM {empty}")
+            statement = (f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
+                         f"SELECT {data_cols} FROM {empty}")
+            if op_type != "-":
+                spark.sql(statement)
+                continue
+            # With a NULL operation type, Spark removes the partition's files
+            # and then fails to register the emptied partition in the catalog
+            # (it parses the NULL as a number).  The table is dropped below,
+            # so that step does not matter; the partition is checked instead.
+            try:
+                spark.sql(statement)
+            except Exception:
+                left = read_order_layout(spark, path).filter(
+                    F.col("operation_type").isNull()
+                    & (F.col("status_day").isNull() if day == "-"
+                       else F.col("status_day") == F.lit(day).cast("date")))
+                if not left.isEmpty():
+                    raise
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.dropTempView(empty)
