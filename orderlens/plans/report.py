@@ -126,6 +126,46 @@ def orders_as_of(order_facts: DataFrame, as_of: date) -> DataFrame:
     return latest_per_key(known, "order_id", "status_at")
 
 
+def candidate_orders(order_facts: DataFrame,
+                     company_ids: CompanyIds = DEFAULT_CLIENT_IDS,
+                     operation_type: int | None = DEFAULT_OPERATION_TYPE,
+                     weeks: int = DEFAULT_WEEKS,
+                     as_of: date | None = None) -> DataFrame:
+    """Distinct ids of orders with at least one row that passes the report's
+    type, company and window filters.  An order's latest row is one of its
+    rows, so every order of a report over latest rows is among them."""
+    window = status_window(as_of, weeks)
+    rows = order_facts.select("order_id", "company_id", "operation_type", "status_at")
+    if operation_type is not None:
+        rows = of_type(rows, operation_type)
+    rows = _restrict(rows, company_ids).filter(window.contains("status_at"))
+    return rows.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
+
+
+def recent_latest_orders(order_facts: DataFrame, companies: DataFrame,
+                         company_ids: CompanyIds = DEFAULT_CLIENT_IDS,
+                         operation_type: int = DEFAULT_OPERATION_TYPE,
+                         weeks: int = DEFAULT_WEEKS,
+                         as_of: date | None = None,
+                         status_as_of: date | None = None) -> DataFrame:
+    """The report over each order's latest row (as of the end of
+    ``status_as_of`` when given, else over all rows).
+
+    The latest row is resolved only for candidate orders (see
+    ``candidate_orders``), so the aggregation shuffles the rows of a few
+    orders instead of the whole table.  The candidate ids come from the
+    report's pushed-down filters and are broadcast to the scan after a size
+    check; beyond it the restriction is a shuffle semi-join on order id,
+    which the aggregation on order id then reuses.
+    """
+    ids = candidate_orders(order_facts, company_ids, operation_type, weeks, as_of)
+    if fits_broadcast(ids):
+        ids = F.broadcast(ids)
+    rows = order_facts.select(*ORDER_COLUMNS).join(ids, "order_id", "left_semi")
+    latest = current_orders(rows) if status_as_of is None else orders_as_of(rows, status_as_of)
+    return recent_orders(latest, companies, company_ids, operation_type, weeks, as_of)
+
+
 def report_delta(order_facts: DataFrame, companies: DataFrame,
                  previous: date, current: date,
                  company_ids: CompanyIds = DEFAULT_CLIENT_IDS,
@@ -214,8 +254,8 @@ def run_recent_orders_client_counts(spark: SparkSession, tables_dir: str,
 def run_recent_orders_current(spark: SparkSession, tables_dir: str,
                               as_of: date = EXAMPLE_AS_OF) -> DataFrame:
     """Report over each order's latest status only."""
-    return recent_orders(current_orders(read_order_facts(spark, tables_dir)),
-                         read_companies(spark, tables_dir), as_of=as_of)
+    return recent_latest_orders(read_order_facts(spark, tables_dir),
+                                read_companies(spark, tables_dir), as_of=as_of)
 
 
 def run_recent_orders_point_in_time(spark: SparkSession, tables_dir: str,
@@ -223,8 +263,9 @@ def run_recent_orders_point_in_time(spark: SparkSession, tables_dir: str,
     """Report as it would have read at the end of ``as_of``, with each order's
     status as of then: rows re-exported later with a newer status are
     ignored, and the order's latest status known by then is used."""
-    facts = orders_as_of(read_order_facts(spark, tables_dir), as_of)
-    return recent_orders(facts, read_companies(spark, tables_dir), as_of=as_of)
+    return recent_latest_orders(read_order_facts(spark, tables_dir),
+                                read_companies(spark, tables_dir), as_of=as_of,
+                                status_as_of=as_of)
 
 
 def run_recent_orders_delta(spark: SparkSession, tables_dir: str,
