@@ -29,6 +29,8 @@ from orderlens.plans.report import recent_orders
 from orderlens.session import fresh_folder
 from orderlens.settings import DEFAULT_WEEKS, EXAMPLE_AS_OF
 from orderlens.sources.schemas import ORDER_COLUMNS, ORDER_LAYOUT_SCHEMA
+from orderlens.sources.snapshots import (drop_own_snapshot, last_number, snapshot_path,
+                                         write_snapshot)
 from orderlens.sources.tables import read_companies, read_order_dump, read_order_facts
 
 PARTITION_COLUMNS = ("operation_type", "status_day")
@@ -108,12 +110,20 @@ def merge_into_layout(spark: SparkSession, path: str, changes: DataFrame,
     folder and the change set (NULL order ids are dropped), each in the
     partition of its status day.  Only orders that are contested (seen in
     the change set, or more than once in the folder) are resolved, with a
-    shuffle of their rows only.  Partitions whose content changes are
-    rewritten with dynamic partition overwrite; partitions left with no row
-    are then replaced by empty ones.  A rerun after a stop recomputes the
-    same result from the folder's current content, and merging the same
-    change set twice changes nothing (on ties the folder's row is kept).
+    shuffle of their rows only.
+
+    The new content of the changed partitions is first staged as a numbered
+    snapshot under ``_merge_staged`` (with the partition keys under
+    ``_merge_keys``); Spark skips ``_`` folders when it reads the layout.
+    Only then are the partitions rewritten with dynamic partition overwrite
+    and the partitions left with no row replaced by empty ones, and the
+    merge's number is recorded under ``_merge_applied``.  A run that stops
+    before the staged snapshot commits changed nothing; a run that stops
+    after it is completed from the staged copy by the next merge, before
+    that merge reads the folder.  Merging the same change set twice changes
+    nothing (on ties the folder's row is kept).
     """
+    _finish_staged_merge(spark, path)
     folder = read_order_layout(spark, path)
     incoming = layout_rows(changes).filter(F.col("order_id").isNotNull())
 
@@ -157,10 +167,47 @@ def merge_into_layout(spark: SparkSession, path: str, changes: DataFrame,
         .join(contested, "order_id", "left_anti")
     new_content = untouched_rows.select(*LAYOUT_COLUMNS).unionByName(
         winners.filter(_partition_key().isin(touched_keys)).select(*LAYOUT_COLUMNS))
-    if set(touched_keys) != set(emptied):
-        _write(new_content, path, "overwrite", None, dynamic=True)
+
+    root = path.rstrip("/")
+    number = 1 + max(last_number(spark, f"{root}/{name}") for name in (_KEYS, _STAGED, _APPLIED))
+    keys = spark.createDataFrame([(k, k in emptied) for k in touched_keys],
+                                 "partition_key string, emptied boolean")
+    own = [write_snapshot(keys.coalesce(1), f"{root}/{_KEYS}", number),
+           write_snapshot(new_content, f"{root}/{_STAGED}", number)]
+    _apply_staged_merge(spark, path, number)
+    for snapshot in own:
+        drop_own_snapshot(spark, snapshot)
+
+
+# Folders of a merge in progress, inside the layout folder.  Their names
+# start with "_", so readers of the layout skip them.
+_STAGED = "_merge_staged"
+_KEYS = "_merge_keys"
+_APPLIED = "_merge_applied"
+
+
+def _finish_staged_merge(spark: SparkSession, path: str) -> None:
+    """Apply a staged merge that a stopped run did not finish."""
+    root = path.rstrip("/")
+    staged = last_number(spark, f"{root}/{_STAGED}", committed=True)
+    if staged > last_number(spark, f"{root}/{_APPLIED}", committed=True):
+        _apply_staged_merge(spark, path, staged)
+
+
+def _apply_staged_merge(spark: SparkSession, path: str, number: int) -> None:
+    """Rewrite the partitions of staged merge ``number`` from the staged copy.
+    Repeating this after a stop gives the same folder."""
+    root = path.rstrip("/")
+    keys = spark.read.parquet(snapshot_path(spark, f"{root}/{_KEYS}", number)).collect()
+    emptied = [r["partition_key"] for r in keys if r["emptied"]]
+    if len(emptied) < len(keys):
+        content = spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(
+            snapshot_path(spark, f"{root}/{_STAGED}", number)).select(*LAYOUT_COLUMNS)
+        _write(content, path, "overwrite", None, dynamic=True)
     if emptied:
         _clear_partitions(spark, path, emptied)
+    write_snapshot(spark.createDataFrame([(number,)], "merge_number bigint").coalesce(1),
+                   f"{root}/{_APPLIED}", number)
 
 
 def _clear_partitions(spark: SparkSession, path: str, keys: list[str]) -> None:

@@ -73,3 +73,22 @@ def write_snapshot(df: DataFrame, table_dir: str, number: int | None = None) ->
     path = f"{table_dir.rstrip('/')}/v{number}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def last_number(spark: SparkSession, table_dir: str, committed: bool = False) -> int:
+    """Highest snapshot number in the folder (only committed ones when
+    ``committed``), 0 when there is none."""
+    taken = [n for n, ok, _ in _snapshots(spark, table_dir) if ok or not committed]
+    return taken[-1] if taken else 0
+
+
+def snapshot_path(spark: SparkSession, table_dir: str, number: int) -> str | None:
+    """Path of the committed snapshot with exactly this number, or None."""
+    done = [name for n, ok, name in _snapshots(spark, table_dir) if ok and n == number]
+    return f"{table_dir.rstrip('/')}/{done[-1]}" if done else None
+
+
+def drop_own_snapshot(spark: SparkSession, path: str) -> None:
+    """Remove a snapshot folder that the calling job wrote in this run."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
