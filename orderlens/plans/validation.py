@@ -47,26 +47,44 @@ def classify_orders(order_facts: DataFrame, companies: DataFrame,
     return flagged.select(*ORDER_COLUMNS, reason.alias("reason"))
 
 
+# Columns of the split folder: the order columns, the reason (NULL for
+# passing rows) and the partition column naming the side.
+SPLIT_SCHEMA = T.StructType(ORDER_FACTS_SCHEMA.fields + [
+    T.StructField("reason", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+])
+
+
 def split_orders(order_facts: DataFrame, companies: DataFrame, as_of: date,
-                 clean_path: str, quarantine_path: str) -> None:
-    """Write passing rows to ``clean_path`` and failing rows with their
-    reason to ``quarantine_path``; each row lands in exactly one."""
-    classified = classify_orders(order_facts, companies, as_of).persist()
-    try:
-        (classified.filter(F.col("reason").isNull()).drop("reason")
-         .write.mode("overwrite").parquet(clean_path))
-        (classified.filter(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        classified.unpersist()
+                 out_path: str) -> None:
+    """Write every row once into ``out_path``, partitioned by ``outcome``:
+    passing rows under ``outcome=clean``, failing rows with their reason
+    under ``outcome=quarantine``.  The split is the partitioning of a single
+    write, so the table is scanned and joined once, nothing is cached, and
+    each row lands in exactly one side."""
+    classified = classify_orders(order_facts, companies, as_of)
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    (classified.withColumn("outcome", outcome)
+     .write.mode("overwrite").partitionBy("outcome").parquet(out_path))
+
+
+def _side(spark: SparkSession, out_path: str, outcome: str) -> DataFrame:
+    return spark.read.schema(SPLIT_SCHEMA).parquet(out_path).filter(F.col("outcome") == outcome)
+
+
+def read_clean_orders(spark: SparkSession, out_path: str) -> DataFrame:
+    return _side(spark, out_path, "clean").select(*ORDER_COLUMNS)
+
+
+def read_quarantined_orders(spark: SparkSession, out_path: str) -> DataFrame:
+    return _side(spark, out_path, "quarantine").select(*ORDER_COLUMNS, "reason")
 
 
 def run_order_validation_quarantine(spark: SparkSession, tables_dir: str,
                                     as_of: date = date(2026, 12, 31),
                                     out_dir: str | None = None) -> DataFrame:
-    """Validate all order rows; returns the quarantine table."""
+    """Validate all order rows; returns the quarantine side of the split."""
     out = out_dir or fresh_folder(spark, "order-validation")
     split_orders(read_order_facts(spark, tables_dir), read_companies(spark, tables_dir),
-                 as_of, f"{out}/clean", f"{out}/quarantine")
-    schema = T.StructType(ORDER_FACTS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{out}/quarantine")
+                 as_of, out)
+    return read_quarantined_orders(spark, out)
