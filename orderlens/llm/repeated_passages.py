@@ -25,7 +25,12 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.tables import free_name
 from orderlens.llm.word_windows import (
-    list_array, lists, window_hashes, word_bounds, word_hashes,
+    among,
+    list_array,
+    lists,
+    window_hashes,
+    window_minima,
+    word_hashes,
 )
 
 WINDOW_WORDS = 13
@@ -40,7 +45,7 @@ def _levels(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
         return words, words[:0], words[:0]
     half = max(1, size // 2)
     short = window_hashes(words, half) & _SHORT_BITS
-    chosen = np.lib.stride_tricks.sliding_window_view(short, size - half + 1).min(axis=1)
+    chosen = window_minima(short, size - half + 1)
     return words, window_hashes(words, size), chosen
 
 
@@ -52,17 +57,18 @@ def _short_windows(text: Column, size: int) -> Column:
     return find(text)
 
 
-def _candidates(text: Column, alone: Column, size: int) -> Column:
-    """Full windows whose short window other documents hold too."""
+def _candidates(known: Column, text: Column, alone: Column, size: int) -> Column:
+    """Full windows whose short window other documents hold too; none for
+    rows without an id."""
     @F.arrow_udf("array<bigint>")
-    def find(texts: pa.Array, alone: pa.Array) -> pa.Array:
+    def find(known: pa.Array, texts: pa.Array, alone: pa.Array) -> pa.Array:
         found = []
-        for text, own in zip(texts.to_pylist(), lists(alone)):
-            _, full, chosen = _levels(text, size)
-            found.append(np.unique(full[~np.isin(chosen, own)]))
+        for has_id, text, own in zip(known.to_pylist(), texts.to_pylist(), lists(alone)):
+            _, full, chosen = _levels(text if has_id else None, size)
+            found.append(np.unique(full[~among(chosen, own)]))
         return list_array(found)
 
-    return find(text, alone)
+    return find(known, text, alone)
 
 
 def _kept_words(known: Column, text: Column, alone: Column, first: Column, size: int) -> Column:
@@ -75,7 +81,7 @@ def _kept_words(known: Column, text: Column, alone: Column, first: Column, size:
             words, full, chosen = _levels(text, size)
             gone = np.zeros(len(words), dtype=bool)
             if has_id and len(full):
-                repeated = np.flatnonzero(~np.isin(chosen, own) & ~np.isin(full, returned))
+                repeated = np.flatnonzero(~among(chosen, own) & ~among(full, returned))
                 steps = np.zeros(len(words) + 1, dtype=np.int64)
                 np.add.at(steps, repeated, 1)
                 np.add.at(steps, repeated + size, -1)
@@ -111,24 +117,22 @@ def remove_repeated_passages(
     """
     into = free_name(docs, "passages")
     doc, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
-    texts = docs.select(doc.alias("id"), text.alias("text"))
-    known = texts.filter("id IS NOT NULL")
 
-    short = known.select("id", F.explode(_short_windows(F.col("text"), window_words)).alias("h"))
+    short = docs.filter(doc.isNotNull()).select(
+        doc.alias("id"), F.explode(_short_windows(text, window_words)).alias("h")
+    )
     alone = _by_document(
         short.groupBy("h").agg(F.min("id").alias("id"), F.max("id").alias("last"))
         .filter("id = last").select("id", "h"),
-        "alone",
-    )
-    candidates = known.join(alone, "id", "left").select(
-        "id", F.explode(_candidates(F.col("text"), F.col("alone"), window_words)).alias("h")
-    )
-    first = _by_document(candidates.groupBy("h").agg(F.min("id").alias("id")), "first")
-
-    row = free_name(docs, "id")
-    joined = (
-        docs.join(alone.withColumnRenamed("id", "_alone_id"), doc == F.col("_alone_id"), "left")
-        .join(first.withColumnRenamed("id", "_first_id"), doc == F.col("_first_id"), "left")
+        "_alone",
+    ).withColumnRenamed("id", "_alone_id")
+    # Both uses of this join read one shuffle of the texts.  A filter on the
+    # id would be pushed below one of them and shuffle the texts again.
+    texts = docs.join(alone, doc == F.col("_alone_id"), "left")
+    candidates = texts.select(
+        doc.alias("id"), F.explode(_candidates(doc.isNotNull(), text, F.col("_alone"), window_words)).alias("h")
     )
-    kept = _kept_words(doc.isNotNull(), text, F.col("alone"), F.col("first"), window_words)
+    first = _by_document(candidates.groupBy("h").agg(F.min("id").alias("id")), "_first")
+    joined = texts.join(first.withColumnRenamed("id", "_first_id"), doc == F.col("_first_id"), "left")
+    kept = _kept_words(doc.isNotNull(), text, F.col("_alone"), F.col("_first"), window_words)
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], kept.alias(into))

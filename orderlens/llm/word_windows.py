@@ -68,6 +68,23 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def window_minima(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of each ``size`` consecutive values."""
+    width = 1
+    while 2 * width <= size:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return values if width == size else np.minimum(values[:width - size], values[size - width:])
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values occur in ``known``."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    known = np.sort(known)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def list_array(arrays: list[np.ndarray]) -> pa.Array:
     """An Arrow array of lists of 64-bit integers."""
     offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
