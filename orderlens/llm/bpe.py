@@ -40,26 +40,32 @@ _END = "\ue000"
 _SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _NEVER = 1 << 62
 #: Chunks whose ids are remembered per Python worker, and half as many words
-#: (about 100 MB together).
-_REMEMBERED = 400_000
+#: (about 150 MB together).
+_REMEMBERED = 250_000
 #: Texts are encoded in groups of about so many characters, which bounds memory.
-_GROUP_CHARACTERS = 1 << 23
+_GROUP_CHARACTERS = 1 << 22
 _DECODED_AT_ONCE = 1 << 18
 
 
-class Remembered(dict):
-    """Packed ids of strings, computed on demand; emptied when it is full."""
+class Remembered:
+    """Packed ids of strings, computed on demand.  Of the strings seen, the
+    last ``most`` to twice as many are kept."""
 
     def __init__(self, encode, most: int):
-        super().__init__()
         self._encode, self._most = encode, most
-
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= self._most:
-            self.clear()
-        ids = self._encode(text)
-        if len(text) <= 64:
-            self[text] = ids
+        self._young: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def __call__(self, text: str) -> bytes:
+        ids = self._young.get(text)
+        if ids is None:
+            ids = self._old.get(text)
+            if ids is None:
+                ids = self._encode(text)
+            if len(text) <= 64:
+                if len(self._young) >= self._most:
+                    self._old, self._young = self._young, {}
+                self._young[text] = ids
         return ids
 
 
@@ -84,7 +90,7 @@ class WordBpe:
         self._load_merges(model["merges"], inner)
         self._automaton = ahocorasick.Automaton()
         for token in self._ids:
-            self._automaton.add_word(token, len(token))
+            self._automaton.add_word(token, (token, len(token)))
         self._longest = max(map(len, self._ids))
         self._automaton.make_automaton()
         self._load_offsets(model["vocab"] | self._special)
@@ -140,30 +146,49 @@ class WordBpe:
         text = "".join([self._to_symbol[byte] for byte in word.encode()]) + _END
         ids, reach, compatible = self._ids, self._automaton.longest_prefix, self._compatible
         size = len(text)
-        # The end mark belongs to the last symbol: no border before it.
+
+        # Most words are done by longest matches alone.
+        tokens, covered, last = [], 0, None
+        for _, (token, length) in self._automaton.iter_long(text):
+            if last is not None and not compatible(last, token):
+                break
+            tokens.append(ids[token])
+            covered += length
+            last = token
+        if covered == size:
+            return struct.pack(f"<{len(tokens)}I", *tokens)
+
+        # Tokens that start at each border, the shortest first.  The end mark
+        # belongs to the last symbol: no border before it.
+        starting: dict[int, list[tuple[int, str]]] = {}
         dead = {size - 1}
-        borders, limits = [0], [reach(text)]
+        borders, laid, waiting = [0], [None], []
         while (start := borders[-1]) < size:
-            last = text[borders[-2]:start] if start else None
-            for end in range(limits[-1], start, -1):
-                if (token := text[start:end]) in ids and end not in dead and (
-                    last is None or compatible(last, token)
-                ):
-                    limits[-1] = end - 1
+            if start not in starting:
+                longest = start + reach(text[start:start + self._longest])
+                starting[start] = [
+                    (end, token) for end in range(start + 1, longest + 1) if (token := text[start:end]) in ids
+                ]
+            if len(waiting) < len(borders):
+                waiting.append(len(starting[start]))
+            last, found = laid[-1], starting[start]
+            for k in range(waiting[-1] - 1, -1, -1):
+                end, token = found[k]
+                if end not in dead and (last is None or compatible(last, token)):
+                    waiting[-1] = k
                     borders.append(end)
-                    limits.append(end + reach(text[end:end + self._longest]))
+                    laid.append(token)
                     break
             else:
                 dead.add(start)
                 borders.pop()
-                limits.pop()
-        return struct.pack(
-            f"<{len(borders) - 1}I", *[ids[text[a:b]] for a, b in zip(borders, borders[1:])]
-        )
+                laid.pop()
+                waiting.pop()
+        return struct.pack(f"<{len(laid) - 1}I", *[ids[token] for token in laid[1:]])
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Packed ids of text without white space."""
-        return b"".join(map(self._words.__getitem__, self._word_pattern.findall(chunk)))
+        return b"".join(map(self._words, self._word_pattern.findall(chunk)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -187,7 +212,7 @@ class WordBpe:
         plain = pa.array(["" if k in marked else _normal(t) for k, t in enumerate(texts)], pa.string())
         chunks = pc.ascii_split_whitespace(plain)
         coded = chunks.flatten().dictionary_encode()
-        packed = [self._chunks[chunk] for chunk in coded.dictionary.to_pylist()]
+        packed = [self._chunks(chunk) for chunk in coded.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
         order = coded.indices.to_numpy(zero_copy_only=False)
         lengths = sizes[order]
@@ -269,3 +294,17 @@ def decode_ids(ids: Column | str, vocabulary_path: str) -> Column:
             yield pa.array([bpe.decode(p.as_py() or b"") for p in packed], pa.binary()).cast(pa.string())
 
     return decode(ids)
+
+
+def round_trip(text: Column | str, vocabulary_path: str) -> Column:
+    """``ids`` and the text ``decoded`` from them, with one encoder in memory."""
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = load_word_bpe(vocabulary_path)
+        for texts in batches:
+            ids = bpe.encode([t or "" for t in texts.to_pylist()])
+            decoded = pa.array(map(bpe.decode, ids), pa.binary()).cast(pa.string())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], names=["ids", "decoded"])
+
+    return both(text)

@@ -89,12 +89,10 @@ def run_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text
     decoded from them."""
-    vocabulary = tokenizer_file(WORD_VOCABULARY)
-    encoded = read_documents(spark, tables_dir).select("doc_id", bpe.encode_text("text", vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
+    tokens = bpe.round_trip("text", tokenizer_file(WORD_VOCABULARY))
+    return read_documents(spark, tables_dir).select("doc_id", tokens.alias("tokens")).select(
+        "doc_id", (F.octet_length("tokens.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"), F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

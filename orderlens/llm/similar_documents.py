@@ -9,9 +9,9 @@ two documents is intersected for itself, on whatever executor holds it, and
 the partial overlaps are summed per pair.
 
 Documents with equal sets are one document here.  Groups of near copies are
-compared in rounds.  Each n-gram's documents first meet one of them, the one
-with the fewest n-grams of its own, then several, then all, but never a
-document that a found link already joins to them.  Every pair from different
+compared in rounds.  Each n-gram's documents first meet a few of them, those
+with the fewest n-grams of their own, then all, but never a document that a
+found link already joins to them.  Every pair from different
 groups that could be similar is compared in the end, so no link between groups
 is missed, yet a large group of near copies needs about as many comparisons as
 it has members.
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 FRAGMENTS = 8
 #: Documents met per n-gram in each round; the last round has no bound.
-ROUNDS = (1, 12, None)
+ROUNDS = (2, None)
 
 #: Frequent n-grams are found in a sample of this many documents, and at most
 #: so many are listed.  The list only decides the order, never the result.
@@ -98,29 +98,48 @@ def _outline(text: Column | str, words: int, percent: int, frequent: tuple[np.nd
     return outline(text)
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """Ids to be broadcast if a count proves them few, else as they are."""
+    return F.broadcast(ids) if fits_broadcast(ids, 1_000_000) else ids
+
+
 def _fragments(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """The n-gram sets of the documents in ``ids``, cut into fragments of the
     hash order: ``id``, ``fragment``, ``part``."""
-    ids = F.broadcast(ids) if fits_broadcast(ids, 1_000_000) else ids
-    return docs.join(ids, "id", "left_semi").select("id", _shingle_column("text", words).alias("all")).select(
+    return docs.join(_small(ids), "id", "left_semi").select("id", _shingle_column("text", words).alias("all")).select(
         "id", F.explode(F.expr(
             f"transform(sequence(0, {FRAGMENTS - 1}), f -> named_struct("
             f"'fragment', f, 'part', filter(all, h -> pmod(shiftright(h, 48), {FRAGMENTS}) = f)))"
         )).alias("piece"),
-    ).select("id", "piece.*").filter("size(part) > 0")
+    ).select("id", "piece.*")
 
 
-def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b`` with sizes ``na``, ``nb``) that are similar:
-    partial overlaps are counted per fragment and summed."""
+def _overlap(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The pairs with what their sets have in these fragments: partial
+    overlaps, summed, and the sizes of the parts compared."""
     left = fragments.select(F.col("id").alias("a"), "fragment", F.col("part").alias("part_a"))
     right = fragments.select(F.col("id").alias("b"), "fragment", F.col("part").alias("part_b"))
-    overlap = (
-        pairs.join(left, "a").join(right, ["b", "fragment"])
-        .select("a", "b", "na", "nb", F.size(F.array_intersect("part_a", "part_b")).alias("common"))
-        .groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
+    return pairs.join(left, "a").join(right, ["b", "fragment"]).select(
+        *pairs.columns, F.size(F.array_intersect("part_a", "part_b")).alias("common"),
+        F.size("part_a").alias("size_a"), F.size("part_b").alias("size_b"),
+    ).groupBy(*pairs.columns).agg(*[F.sum(c).alias(c) for c in ("common", "size_a", "size_b")])
+
+
+def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b`` with sizes ``na``, ``nb``) that are similar.
+
+    The first fragment alone rules out most pairs: even if all others were
+    equal, the overlap would be too small.
+    """
+    enough = f"(100 + {percent}) * {{}} >= {percent} * (na + nb)"
+    first = _overlap(pairs, fragments.filter("fragment = 0"))
+    open_pairs = staged(
+        first.filter(enough.format("(common + least(na - size_a, nb - size_b))"))
+        .select("a", "b", "na", "nb", F.col("common").alias("so_far")), "open-pairs",
     )
-    return overlap.filter(f"100 * common >= {percent} * (na + nb - common)").select("a", "b")
+    ends = open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    rest = fragments.filter("fragment > 0").join(_small(ends), "id", "left_semi")
+    return _overlap(open_pairs, rest).filter(enough.format("(so_far + common)")).select("a", "b")
 
 
 def link_similar(
@@ -145,19 +164,18 @@ def link_similar(
     sets = known.groupBy("n", "digest").agg(F.min("id").alias("first_id"), F.first("first").alias("first"))
     sets = staged(sets, "shingle-sets")
 
-    keys = sets.select(F.col("first_id").alias("id"), "n", F.explode("first").alias("h"))
+    keys = sets.select(F.col("first_id").alias("id"), "n", F.posexplode("first").alias("k", "h"))
     met = keys.groupBy("h").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1").select("h")
     shared = staged(keys.join(met, "h"), "shared-shingles")
     own = shared.groupBy("id", "n").agg((F.first("n") * (100 - percent) / 100 - F.count(F.lit(1))).alias("own"))
     shared = staged(shared.join(own.select("id", "own"), "id"), "ranked-shingles")
-    fragments = staged(_fragments(docs.filter("id IS NOT NULL"), own.select("id"), shingle_words), "fragments")
 
     groups = sets.select(F.col("first_id").alias("node"), F.col("first_id").alias("component")).limit(0)
     links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     compared = links
     for most in ROUNDS:
         members = shared.join(groups, F.col("id") == F.col("node"), "left").select(
-            "h", "id", "n", "own", F.coalesce("component", "id").alias("component")
+            "h", "id", "n", "k", "own", F.coalesce("component", "id").alias("component")
         )
         mixed_keys = members.groupBy("h").agg(
             F.min("component").alias("low"), F.max("component").alias("high")
@@ -166,11 +184,13 @@ def link_similar(
         chosen = members
         if most:
             rank = Window.partitionBy("h").orderBy("own", "id")
-            chosen = members.withColumn("k", F.row_number().over(rank)).filter(F.col("k") <= most).drop("k")
-        others = members.select("h", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
+            chosen = members.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= most).drop("rank")
+        others = members.select("h", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "k", "component")])
         pairs = (
             chosen.join(others, "h")
-            .filter(f"component <> other_component AND 100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
+            .filter("component <> other_component")
+            # What follows the first common n-gram must suffice for the overlap.
+            .filter(f"(100 + {percent}) * least(n - k, other_n - other_k) >= {percent} * (n + other_n)")
             .select(
                 F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"),
                 F.when(F.col("id") < F.col("other_id"), F.col("n")).otherwise(F.col("other_n")).alias("na"),
@@ -179,6 +199,8 @@ def link_similar(
         )
         pairs = staged(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = compared.unionByName(pairs.select("a", "b"))
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        fragments = staged(_fragments(docs, ends, shingle_words), "fragments")
         links = links.unionByName(staged(_links(pairs, fragments, percent), "links"))
         groups = staged(connected_components(links), "groups")
 
