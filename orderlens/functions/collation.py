@@ -28,7 +28,7 @@ def code_contains(fragment: str, col: str | Column = "company_code") -> Column:
 def code_like(fragment: str, col: str | Column = "company_code") -> Column:
     """True when the lower-cased code matches ``%fragment%`` lower-cased,
     where ``_`` stands for one character and ``%`` for any run.  Case is
-    ignored, accents are not."""
+    ignored, accents are not.  A backslash is a plain character."""
     c = F.col(col) if isinstance(col, str) else col
-    pattern = "%" + fragment.lower() + "%"
+    pattern = "%" + fragment.lower().replace("\\", "\\\\") + "%"
     return F.coalesce(F.lower(c).like(pattern), F.lit(False))

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-_ZERO_DATE = r"^0000-00-00 00:00:00(\.[0-9]{1,6})?$"
+_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+_ZERO_DATE = r"^0000-00-00 00:00:00(\.[0-9]{1,6})?\z"
 
 # Kinds of time text, in the order they are tested.
 TIME_KINDS = ("null", "empty", "zero_date", "valid", "impossible", "other")

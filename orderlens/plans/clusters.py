@@ -2,17 +2,9 @@
 
 Two ids belong together when rows of both carry codes equal under the
 report's collation (case and accents ignored).  The ids and their links form
-a graph whose connected components are found by min-label propagation, all
-as DataFrame joins and aggregations:
-
-1. Each code group (grouped by the collated code) is replaced by its
-   smallest id, which turns the id-code graph into id-id edges.
-2. Every id starts with its own id as label; each round gives every id the
-   smallest label among itself and its neighbours.  Labels only decrease,
-   so the loop stops when a round changes nothing, after at most
-   (longest shortest path + 1) rounds.  Each round's labels are
-   checkpointed to the shared folder, which keeps the plan short and lets a
-   lost executor recompute from the last round.
+a graph.  Each code group (grouped by the collated code) is replaced by its
+smallest id, which turns the id-code graph into id-id links, and the connected
+components of these links are the clusters.
 
 A code held by many ids is aggregated with partial aggregation before the
 shuffle, so no task collects a whole group.
@@ -24,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.collation import code_sort_key
-from orderlens.session import work_root
+from orderlens.operators.components import connected_components
 from orderlens.sources.tables import read_companies
 
 
@@ -44,28 +36,10 @@ def code_links(companies: DataFrame) -> DataFrame:
 def code_clusters(companies: DataFrame) -> DataFrame:
     """One row per distinct non-null company id: ``cluster_id``, the smallest
     id of its connected group, and ``cluster_size``, the ids in the group."""
-    spark = companies.sparkSession
-    work_root(spark)
     ids = companies.select("company_id").filter(F.col("company_id").isNotNull()).distinct()
-    links = code_links(companies).checkpoint()
-    both_ways = links.unionByName(
-        links.select(F.col("neighbour").alias("company_id"),
-                     F.col("company_id").alias("neighbour"))).distinct().checkpoint()
-
-    labels = ids.select("company_id", F.col("company_id").alias("label")).checkpoint()
-    while True:
-        offered = (both_ways.join(labels.withColumnRenamed("company_id", "neighbour"),
-                                  "neighbour")
-                   .groupBy("company_id").agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "company_id", "left")
-                   .select("company_id",
-                           F.least(F.col("label"), F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    groups = connected_components(code_links(companies))
+    labels = ids.join(groups, ids["company_id"] == groups["node"], "left").select(
+        "company_id", F.coalesce("component", "company_id").alias("label"))
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(

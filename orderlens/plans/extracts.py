@@ -9,7 +9,7 @@ report order (a range shuffle on the sort keys, then a local sort).
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,13 +65,21 @@ def write_backfill(order_facts: DataFrame, companies: DataFrame, path: str,
     """Write the report of every run date from ``first`` to ``last`` into
     ``path``, one ``run_date=`` partition per day.  Only the partitions of
     those days are replaced (dynamic partition overwrite), so rerunning one
-    day leaves the other days as they are."""
+    day leaves the other days as they are.  A day without rows gets an empty
+    partition, which replaces what an earlier run wrote."""
     rows = report_backfill_rows(order_facts, companies, first, last,
                                 company_ids, operation_type, weeks)
     ordered = rows.orderBy(F.col("run_date"), *report_order())
     (ordered.select(*report_columns(), "status_at", "run_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(path))
+    filled = {r["run_date"] for r in rows.select("run_date").distinct().collect()}
+    columns = [f for f in BACKFILL_SCHEMA.fields if f.name != "run_date"]
+    nothing = rows.sparkSession.createDataFrame([], T.StructType(columns))
+    for k in range((last - first).days + 1):
+        day = first + timedelta(days=k)
+        if day not in filled:
+            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/run_date={day}")
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:

@@ -29,12 +29,12 @@ from orderlens.plans.report import recent_orders
 from orderlens.session import fresh_folder
 from orderlens.settings import DEFAULT_WEEKS, EXAMPLE_AS_OF
 from orderlens.sources.schemas import ORDER_COLUMNS, ORDER_LAYOUT_SCHEMA
-from orderlens.sources.snapshots import (drop_own_snapshot, last_number, snapshot_path,
-                                         write_snapshot)
+from orderlens.sources.snapshots import (drop_own_snapshot, last_number, latest_snapshot,
+                                         new_snapshot_path, snapshot_path, write_snapshot)
 from orderlens.sources.tables import read_companies, read_order_dump, read_order_facts
 
 PARTITION_COLUMNS = ("operation_type", "status_day")
-_CLUSTER_COLUMNS = ("operation_type", "status_day", "company_id", "status_at")
+_CLUSTER_COLUMNS = ("operation_type", "status_day", "company_id", "status_at", "order_id")
 LAYOUT_COLUMNS = (*ORDER_COLUMNS, "status_day")
 
 
@@ -65,20 +65,32 @@ def _write(rows: DataFrame, path: str, mode: str, num_partitions: int | None,
 
 def write_order_layout(orders: DataFrame, path: str,
                        num_partitions: int | None = None) -> None:
-    """Rewrite ``path`` as the partitioned layout of ``orders``.
+    """Write the partitioned layout of ``orders`` as the newest one in ``path``.
 
     Every row is kept, NULL type or status time included (they land in the
     default partition).  The range shuffle splits a large (type, day) group
     over several tasks, and each task writes few partitions, so neither skew
-    nor a flood of small files arises.  The whole folder is replaced; files
-    become visible only when the job commits.
+    nor a flood of small files arises.  Each layout gets a numbered folder of
+    its own, which readers take only once it has committed: when a write
+    fails, the layout before it is still the current one.
     """
-    _write(layout_rows(orders), path, "overwrite", num_partitions, dynamic=False)
+    target = new_snapshot_path(orders.sparkSession, path)
+    _write(layout_rows(orders), target, "errorifexists", num_partitions, dynamic=False)
+
+
+def current_layout(spark: SparkSession, path: str) -> str:
+    """Folder of the newest complete layout in ``path``; ``path`` itself when
+    it holds the partitions directly."""
+    newest = latest_snapshot(spark, path)
+    if newest is None and last_number(spark, path):
+        raise FileNotFoundError(f"no complete layout in {path}")
+    return newest or path
 
 
 def read_order_layout(spark: SparkSession, path: str) -> DataFrame:
-    """The layout folder with its partition columns, in layout column order."""
-    return spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(path).select(*LAYOUT_COLUMNS)
+    """The current layout with its partition columns, in layout column order."""
+    folder = current_layout(spark, path)
+    return spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(folder).select(*LAYOUT_COLUMNS)
 
 
 def recent_orders_from_layout(layout: DataFrame, companies: DataFrame,
@@ -123,6 +135,7 @@ def merge_into_layout(spark: SparkSession, path: str, changes: DataFrame,
     that merge reads the folder.  Merging the same change set twice changes
     nothing (on ties the folder's row is kept).
     """
+    path = current_layout(spark, path)
     _finish_staged_merge(spark, path)
     folder = read_order_layout(spark, path)
     incoming = layout_rows(changes).filter(F.col("order_id").isNotNull())

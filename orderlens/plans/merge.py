@@ -44,15 +44,16 @@ def run_order_status_merge(spark: SparkSession, tables_dir: str,
                            table_dir: str | None = None) -> DataFrame:
     """Merge the typed text export into the current order table.
 
-    The current table is the newest committed snapshot of ``table_dir``, or
-    ``order_facts`` when there is none yet.  The merged table is written as
+    The current table is the newest committed snapshot of ``table_dir``, if
+    there is one, and ``order_facts``.  The merged table is written as
     the next snapshot, so the old one stays readable until the new one has
     committed, and a rerun with the same inputs gives the same table.
     """
     table = table_dir or fresh_folder(spark, "order-merged")
-    current = read_snapshot(spark, table, ORDER_FACTS_SCHEMA)
-    if current is None:
-        current = read_order_facts(spark, tables_dir)
+    current = read_order_facts(spark, tables_dir)
+    merged = read_snapshot(spark, table, ORDER_FACTS_SCHEMA)
+    if merged is not None:
+        current = merged.unionByName(current)
     changes = type_order_dump(read_order_dump(spark, tables_dir))
     path = write_snapshot(merge_status(current, changes), table)
     return spark.read.schema(ORDER_FACTS_SCHEMA).parquet(path)

@@ -148,16 +148,17 @@ def partition_sizes(order_facts: DataFrame) -> DataFrame:
 
 
 def approx_client_counts(order_facts: DataFrame, as_of: date = EXAMPLE_AS_OF,
-                         weeks: int = 2, rsd: float = 0.01) -> DataFrame:
+                         weeks: int = 2, log2_buckets: int = 14) -> DataFrame:
     """Estimated distinct orders per company with a status in the report
-    window, every type, orphans included.  HyperLogLog++ sketches are built
-    per task and merged, so no task sees all rows of a large client."""
+    window, every type, orphans included.  Sketches are built per task and
+    merged, so no task sees all rows of a large client; they stay exact and
+    small for companies with few orders."""
     window = status_window(as_of, weeks)
     return (
         order_facts.filter(window.contains("status_at") & F.col("company_id").isNotNull()
                            & F.col("order_id").isNotNull())
         .groupBy("company_id")
-        .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("distinct_orders"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", log2_buckets)).cast("double").alias("distinct_orders"))
     )
 
 

@@ -217,9 +217,8 @@ def report_backfill_rows(order_facts: DataFrame, companies: DataFrame,
         F.greatest(day, F.lit(first)),
         F.least(F.date_add(day, 7 * weeks), F.lit(last)),
     )
-    expanded = orders.withColumn("run_date", F.explode(runs))
     comps = _restrict(companies.select("company_id", "company_code"), company_ids)
-    return join_dimension(expanded, comps, "company_id")
+    return join_dimension(orders, comps, "company_id").withColumn("run_date", F.explode(runs))
 
 
 # ---------------------------------------------------------------- entry points
@@ -233,9 +232,11 @@ def run_recent_orders_report(spark: SparkSession, tables_dir: str,
 
 
 def run_recent_orders_default_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report with the window ending on the current date (session time zone)."""
+    """Report with the window ending on the current date (session time zone),
+    taken once, so that a result used past midnight keeps its window."""
+    today = spark.range(1).select(F.current_date()).first()[0]
     return recent_orders(read_order_facts(spark, tables_dir),
-                         read_companies(spark, tables_dir), as_of=None)
+                         read_companies(spark, tables_dir), as_of=today)
 
 
 def run_recent_orders_positions(spark: SparkSession, tables_dir: str,

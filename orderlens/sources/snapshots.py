@@ -61,16 +61,19 @@ def read_snapshot(spark: SparkSession, table_dir: str, schema: StructType,
     return spark.read.schema(schema).parquet(path) if path else None
 
 
+def new_snapshot_path(spark: SparkSession, table_dir: str, number: int | None = None) -> str:
+    """An unused snapshot folder; without ``number`` it takes the next number
+    after every existing folder."""
+    number = number or last_number(spark, table_dir) + 1
+    return f"{table_dir.rstrip('/')}/v{number}-{uuid.uuid4().hex[:12]}"
+
+
 def write_snapshot(df: DataFrame, table_dir: str, number: int | None = None) -> str:
     """Write ``df`` as a new snapshot of ``table_dir`` and return its path.
 
     Without ``number`` it takes the next number after every existing folder.
     """
-    spark = df.sparkSession
-    if number is None:
-        taken = [n for n, _, _ in _snapshots(spark, table_dir)]
-        number = (taken[-1] + 1) if taken else 1
-    path = f"{table_dir.rstrip('/')}/v{number}-{uuid.uuid4().hex[:12]}"
+    path = new_snapshot_path(df.sparkSession, table_dir, number)
     df.write.mode("errorifexists").parquet(path)
     return path
 
