@@ -91,8 +91,12 @@ class WordBpe:
         self._automaton = ahocorasick.Automaton()
         for token in self._ids:
             self._automaton.add_word(token, (token, len(token)))
-        self._longest = max(map(len, self._ids))
         self._automaton.make_automaton()
+        #: The next shorter token that a token begins with; empty if none.
+        self._shorter = {
+            token: next((token[:k] for k in range(len(token) - 1, 0, -1) if token[:k] in self._ids), "")
+            for token in self._ids
+        }
         self._load_offsets(model["vocab"] | self._special)
         self._words = Remembered(self._encode_word, _REMEMBERED // 2)
         self._chunks = Remembered(self._encode_chunk, _REMEMBERED)
@@ -143,48 +147,38 @@ class WordBpe:
 
     def _encode_word(self, word: str) -> bytes:
         """Packed ids of one word."""
-        text = "".join([self._to_symbol[byte] for byte in word.encode()]) + _END
-        ids, reach, compatible = self._ids, self._automaton.longest_prefix, self._compatible
+        # Visible ASCII characters are their own symbols.
+        text = (word if word.isascii() else "".join([self._to_symbol[byte] for byte in word.encode()])) + _END
+        shorter, compatible, longest_matches = self._shorter, self._compatible, self._automaton.iter_long
         size = len(text)
-
-        # Most words are done by longest matches alone.
-        tokens, covered, last = [], 0, None
-        for _, (token, length) in self._automaton.iter_long(text):
-            if last is not None and not compatible(last, token):
-                break
-            tokens.append(ids[token])
-            covered += length
-            last = token
-        if covered == size:
-            return struct.pack(f"<{len(tokens)}I", *tokens)
-
-        # Tokens that start at each border, the shortest first.  The end mark
-        # belongs to the last symbol: no border before it.
-        starting: dict[int, list[tuple[int, str]]] = {}
+        laid, borders = [], [0]
+        # The end mark belongs to the last symbol: no border before it.
         dead = {size - 1}
-        borders, laid, waiting = [0], [None], []
-        while (start := borders[-1]) < size:
-            if start not in starting:
-                longest = start + reach(text[start:start + self._longest])
-                starting[start] = [
-                    (end, token) for end in range(start + 1, longest + 1) if (token := text[start:end]) in ids
-                ]
-            if len(waiting) < len(borders):
-                waiting.append(len(starting[start]))
-            last, found = laid[-1], starting[start]
-            for k in range(waiting[-1] - 1, -1, -1):
-                end, token = found[k]
-                if end not in dead and (last is None or compatible(last, token)):
-                    waiting[-1] = k
-                    borders.append(end)
-                    laid.append(token)
+        while True:
+            # Longest matches alone cover most of a word.
+            token, start = "", borders[-1]
+            for last_at, (token, length) in longest_matches(text, start):
+                end = last_at + 1
+                if end - length != start:
+                    token = ""
+                if not token or end in dead or laid and not compatible(laid[-1], token):
+                    break
+                laid.append(token)
+                borders.append(end)
+                token, start = "", end
+            if start == size:
+                return struct.pack(f"<{len(laid)}I", *[self._ids[token] for token in laid])
+            # Shorten what does not fit, and take tokens back where nothing does.
+            while True:
+                while token and (start + len(token) in dead or laid and not compatible(laid[-1], token)):
+                    token = shorter[token]
+                if token:
                     break
-            else:
                 dead.add(start)
                 borders.pop()
-                laid.pop()
-                waiting.pop()
-        return struct.pack(f"<{len(laid) - 1}I", *[ids[token] for token in laid[1:]])
+                start, token = borders[-1], shorter[laid.pop()]
+            laid.append(token)
+            borders.append(start + len(token))
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Packed ids of text without white space."""
