@@ -91,6 +91,7 @@ class WordBpe:
         self._automaton = ahocorasick.Automaton()
         for token in self._ids:
             self._automaton.add_word(token, (token, len(token)))
+        self._longest = max(map(len, self._ids))
         self._automaton.make_automaton()
         #: The next shorter token that a token begins with; empty if none.
         self._shorter = {
@@ -148,37 +149,47 @@ class WordBpe:
     def _encode_word(self, word: str) -> bytes:
         """Packed ids of one word."""
         # Visible ASCII characters are their own symbols.
-        text = (word if word.isascii() else "".join([self._to_symbol[byte] for byte in word.encode()])) + _END
-        shorter, compatible, longest_matches = self._shorter, self._compatible, self._automaton.iter_long
+        plain = word.isascii() and word.isprintable()
+        text = (word if plain else "".join([self._to_symbol[byte] for byte in word.encode()])) + _END
+        ids, shorter, compatible = self._ids, self._shorter, self._compatible
         size = len(text)
-        laid, borders = [], [0]
+
+        # Many words are done by the automaton's own sequence of matches.
+        laid, covered = [], 0
+        for _, (token, length) in self._automaton.iter_long(text):
+            if laid and not compatible(laid[-1], token):
+                break
+            laid.append(token)
+            covered += length
+        if covered == size:
+            return struct.pack(f"<{len(laid)}I", *[ids[token] for token in laid])
+
+        # For the others every token at a border is tried, the longest first.
         # The end mark belongs to the last symbol: no border before it.
-        dead = {size - 1}
+        laid, borders, dead = [], [0], {size - 1}
+        token = self._longest_at(text, 0)
         while True:
-            # Longest matches alone cover most of a word.
-            token, start = "", borders[-1]
-            for last_at, (token, length) in longest_matches(text, start):
-                end = last_at + 1
-                if end - length != start:
-                    token = ""
-                if not token or end in dead or laid and not compatible(laid[-1], token):
-                    break
-                laid.append(token)
-                borders.append(end)
-                token, start = "", end
-            if start == size:
-                return struct.pack(f"<{len(laid)}I", *[self._ids[token] for token in laid])
-            # Shorten what does not fit, and take tokens back where nothing does.
-            while True:
-                while token and (start + len(token) in dead or laid and not compatible(laid[-1], token)):
-                    token = shorter[token]
-                if token:
-                    break
+            start = borders[-1]
+            while token and (start + len(token) in dead or laid and not compatible(laid[-1], token)):
+                token = shorter[token]
+            if not token:
                 dead.add(start)
                 borders.pop()
-                start, token = borders[-1], shorter[laid.pop()]
+                token = shorter[laid.pop()]
+                continue
             laid.append(token)
             borders.append(start + len(token))
+            if borders[-1] == size:
+                return struct.pack(f"<{len(laid)}I", *[ids[token] for token in laid])
+            token = self._longest_at(text, borders[-1])
+
+    def _longest_at(self, text: str, start: int) -> str:
+        """The longest token that starts at a border; empty if none does."""
+        token = text[start:start + self._longest]
+        token = token[:self._automaton.longest_prefix(token)]
+        while token and token not in self._ids:
+            token = token[:-1]
+        return token
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Packed ids of text without white space."""
