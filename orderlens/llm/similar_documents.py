@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import staged
-from orderlens.llm.word_windows import list_array, mixed, window_hashes, word_hashes
+from orderlens.llm.word_windows import distinct, list_array, mixed, window_hashes, word_hashes
 from orderlens.operators.components import connected_components
 from orderlens.operators.joins import fits_broadcast
 
@@ -46,7 +46,7 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     """Sorted hashes of a text's different n-grams, A-Z taken as a-z; a
     shorter text is one n-gram, an empty one has none."""
     hashes = word_hashes((text or "").encode(), fold_case=True)
-    return np.unique(window_hashes(hashes, min(words, max(1, len(hashes)))))
+    return distinct(window_hashes(hashes, min(words, max(1, len(hashes)))))
 
 
 def _shingle_column(text: Column | str, words: int) -> Column:
@@ -106,12 +106,17 @@ def _small(ids: DataFrame) -> DataFrame:
 def _fragments(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """The n-gram sets of the documents in ``ids``, cut into fragments of the
     hash order: ``id``, ``fragment``, ``part``."""
-    return docs.join(_small(ids), "id", "left_semi").select("id", _shingle_column("text", words).alias("all")).select(
-        "id", F.explode(F.expr(
-            f"transform(sequence(0, {FRAGMENTS - 1}), f -> named_struct("
-            f"'fragment', f, 'part', filter(all, h -> pmod(shiftright(h, 48), {FRAGMENTS}) = f)))"
-        )).alias("piece"),
-    ).select("id", "piece.*")
+    edges = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
+
+    @F.arrow_udf("array<array<bigint>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        parts = []
+        for text in texts.to_pylist():
+            found = shingles(text, words)
+            parts += np.split(found, np.searchsorted(found, edges))
+        return pa.ListArray.from_arrays(pa.array(range(0, len(parts) + 1, FRAGMENTS), pa.int32()), list_array(parts))
+
+    return docs.join(_small(ids), "id", "left_semi").select("id", F.posexplode(cut("text")).alias("fragment", "part"))
 
 
 def _overlap(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -172,7 +177,7 @@ def link_similar(
 
     groups = sets.select(F.col("first_id").alias("node"), F.col("first_id").alias("component")).limit(0)
     links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    compared = links
+    compared, fragments = links, None
     for most in ROUNDS:
         members = shared.join(groups, F.col("id") == F.col("node"), "left").select(
             "h", "id", "n", "k", "own", F.coalesce("component", "id").alias("component")
@@ -198,9 +203,11 @@ def link_similar(
             ).distinct()
         )
         pairs = staged(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        # Documents compared in an earlier round have their fragments already.
+        ends, cut = (p.select(F.explode(F.array("a", "b")).alias("id")).distinct() for p in (pairs, compared))
+        added = staged(_fragments(docs, ends.join(cut, "id", "left_anti"), shingle_words), "fragments")
+        fragments = fragments.unionByName(added) if fragments else added
         compared = compared.unionByName(pairs.select("a", "b"))
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        fragments = staged(_fragments(docs, ends, shingle_words), "fragments")
         links = links.unionByName(staged(_links(pairs, fragments, percent), "links"))
         groups = staged(connected_components(links), "groups")
 

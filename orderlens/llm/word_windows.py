@@ -68,6 +68,13 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order.  Sorting is many times faster
+    here than the hash table of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     """The smallest of each ``size`` consecutive values."""
     width = 1
