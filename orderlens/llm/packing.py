@@ -44,9 +44,9 @@ _COLUMNS = (
 
 @dataclass
 class Piece:
-    """A stretch of one document's ids."""
+    """A stretch of the ids of the document called ``doc``."""
 
-    doc: int
+    doc: object
     start: int
     ids: np.ndarray
     doc_tokens: int
@@ -181,7 +181,6 @@ def pack_documents(
         first = TaskContext.get().partitionId() << 33
         made = 0
         per_tier: dict[int, int] = {}
-        names: dict[int, object] = {}
         arrow: pa.Schema | None = None
 
         def rows() -> pa.RecordBatch:
@@ -195,7 +194,7 @@ def pack_documents(
                 for p in pieces:
                     data = p.ids.tobytes()
                     out.append((
-                        names[p.doc], p.start, len(p.ids), zlib.crc32(data), p.doc_tokens,
+                        p.doc, p.start, len(p.ids), zlib.crc32(data), p.doc_tokens,
                         first + made, offset, tier, step, data,
                     )[: len(schema)])
                     offset += len(p.ids)
@@ -206,18 +205,13 @@ def pack_documents(
                 [pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow
             )
 
-        seen = 0
         for batch in batches:
             if arrow is None:
                 kinds = [batch.schema.field(0).type] + [pa.int64()] * len(_COLUMNS)
                 arrow = pa.schema(list(zip(schema.names, kinds + [pa.binary()] * with_ids)))
-            waiting = {p.doc for ws in packer._open.values() for w in ws for p in w.pieces}
-            names = {k: v for k, v in names.items() if k in waiting}
             for name, text in zip(batch.column(0), batch.column(1)):
                 ids = _ids(text.as_py() or "", encoding)
-                names[seen] = name.as_py()
-                packer.add(Piece(seen, 0, ids, len(ids)))
-                seen += 1
+                packer.add(Piece(name.as_py(), 0, ids, len(ids)))
                 if len(packer.finished) >= 4096:
                     yield rows()
         if arrow is not None:
