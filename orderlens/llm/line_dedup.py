@@ -33,7 +33,7 @@ _LINES = r"split({text}, '\n', -1)"
 
 
 def _line_key(line: str) -> str:
-    trimmed = rf"trim(BOTH ' \t\n\u000B\f\r' FROM {line})"
+    trimmed = rf"trim(BOTH ' \t\n\u000B\u000C\r' FROM {line})"
     return f"translate({trimmed}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
