@@ -8,7 +8,7 @@ there.  For the comparison the order is cut into fragments.  Each fragment of
 two documents is intersected for itself, on whatever executor holds it, and
 the partial overlaps are summed per pair.
 
-Documents with equal sets are one document here.  Groups of near copies are
+Documents with equal sets are one document here, known by the set's digest.  Groups of near copies are
 compared in rounds.  Each n-gram's documents first meet a few of them, those
 with the fewest n-grams of their own, then all, but never a document that a
 found link already joins to them.  Every pair from different
@@ -71,6 +71,11 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], counts[order]
 
 
+def _digest(found: np.ndarray) -> int:
+    """Digest of a set of n-grams."""
+    return int(mixed(found * np.uint64(0x2545F4914F6CDD1D) + np.uint64(len(found))).sum().view(np.int64))
+
+
 def _outline(text: Column | str, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> Column:
     """Size and digest of a text's set, and its first n-grams in the global
     order: as many as two similar sets cannot both lack."""
@@ -88,7 +93,7 @@ def _outline(text: Column | str, words: int, percent: int, frequent: tuple[np.nd
                 weight = np.where(listed[at] == found, counts[at], 0)
             needed = n - -(-percent * n // 100) + 1 if n else 0
             sizes.append(n)
-            digests.append(int(mixed(found * np.uint64(0x2545F4914F6CDD1D) + np.uint64(n)).sum().view(np.int64)))
+            digests.append(_digest(found))
             firsts.append(found[np.lexsort((found, weight))[:needed]])
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), list_array(firsts)],
@@ -103,20 +108,28 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if fits_broadcast(ids, 1_000_000) else ids
 
 
-def _fragments(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The n-gram sets of the documents in ``ids``, cut into fragments of the
-    hash order: ``id``, ``fragment``, ``part``."""
+def _fragments(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """The n-gram sets in ``sets`` (``id``, ``first_id``, ``copied``), each cut
+    once into fragments of the hash order: ``id``, ``fragment``, ``part``."""
     edges = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
 
     @F.arrow_udf("array<array<bigint>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        parts = []
-        for text in texts.to_pylist():
+    def cut(texts: pa.Array, digests: pa.Array) -> pa.Array:
+        parts, ends = [], [0]
+        for text, digest in zip(texts.to_pylist(), digests.to_pylist()):
             found = shingles(text, words)
-            parts += np.split(found, np.searchsorted(found, edges))
-        return pa.ListArray.from_arrays(pa.array(range(0, len(parts) + 1, FRAGMENTS), pa.int32()), list_array(parts))
+            # Another text of the same id has another set.
+            if _digest(found) == digest:
+                parts += np.split(found, np.searchsorted(found, edges))
+            ends.append(len(parts))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), list_array(parts))
 
-    return docs.join(_small(ids), "id", "left_semi").select("id", F.posexplode(cut("text")).alias("fragment", "part"))
+    def of(wanted: DataFrame) -> DataFrame:
+        texts = docs.withColumnRenamed("id", "first_id").join(_small(wanted), "first_id")
+        return texts.select("id", F.posexplode(cut("text", "id")).alias("fragment", "part"))
+
+    # Only a set that several rows have can come from a repeated row.
+    return of(sets.filter("NOT copied")).unionByName(of(sets.filter("copied")).dropDuplicates(["id", "fragment"]))
 
 
 def _overlap(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -166,18 +179,22 @@ def link_similar(
         "outlines",
     )
     known = outlines.filter("id IS NOT NULL AND n > 0")
-    sets = known.groupBy("n", "digest").agg(F.min("id").alias("first_id"), F.first("first").alias("first"))
+    sets = known.groupBy("n", "digest").agg(
+        F.min("id").alias("first_id"), (F.count(F.lit(1)) > 1).alias("copied"), F.first("first").alias("first")
+    )
     sets = staged(sets, "shingle-sets")
 
-    keys = sets.select(F.col("first_id").alias("id"), "n", F.posexplode("first").alias("k", "h"))
+    keys = sets.select(F.col("digest").alias("id"), "n", F.posexplode("first").alias("k", "h"))
     met = keys.groupBy("h").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1").select("h")
     shared = staged(keys.join(met, "h"), "shared-shingles")
     own = shared.groupBy("id", "n").agg((F.first("n") * (100 - percent) / 100 - F.count(F.lit(1))).alias("own"))
     shared = staged(shared.join(own.select("id", "own"), "id"), "ranked-shingles")
 
-    groups = sets.select(F.col("first_id").alias("node"), F.col("first_id").alias("component")).limit(0)
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    compared, fragments = links, None
+    groups = sets.select(F.col("digest").alias("node"), F.col("digest").alias("component")).limit(0)
+    compared, fragments = groups.select(F.col("node").alias("a"), F.col("component").alias("b")), None
+    # Different texts of one id are linked from the start.
+    several = known.groupBy("id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b")
+    links = staged(known.join(several.select("id", "a"), "id").select("a", F.col("digest").alias("b")).distinct(), "links")
     for most in ROUNDS:
         members = shared.join(groups, F.col("id") == F.col("node"), "left").select(
             "h", "id", "n", "k", "own", F.coalesce("component", "id").alias("component")
@@ -203,17 +220,21 @@ def link_similar(
             ).distinct()
         )
         pairs = staged(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        # Documents compared in an earlier round have their fragments already.
+        # Sets compared in an earlier round have their fragments already.
         ends, cut = (p.select(F.explode(F.array("a", "b")).alias("id")).distinct() for p in (pairs, compared))
-        added = staged(_fragments(docs, ends.join(cut, "id", "left_anti"), shingle_words), "fragments")
+        new = ends.join(cut, "id", "left_anti").join(sets.select(F.col("digest").alias("id"), "first_id", "copied"), "id")
+        added = staged(_fragments(docs, staged(new, "sets-to-cut"), shingle_words), "fragments")
         fragments = fragments.unionByName(added) if fragments else added
         compared = compared.unionByName(pairs.select("a", "b"))
         links = links.unionByName(staged(_links(pairs, fragments, percent), "links"))
         groups = staged(connected_components(links), "groups")
 
-    classes = sets.join(groups, F.col("first_id") == F.col("node"), "left").select(
-        "n", "digest", F.coalesce("component", "first_id").alias("component")
+    rooted = sets.join(groups, F.col("digest") == F.col("node"), "left").select(
+        "n", "digest", "first_id", F.coalesce("component", "digest").alias("root")
     )
+    names = staged(rooted.groupBy("root").agg(F.min("first_id").alias("component")), "group-names")
+    # Broadcast where it fits: a large group has one root.
+    classes = rooted.join(_small(names), "root").select("n", "digest", "component")
     joined = outlines.join(classes, ["n", "digest"], "left")
     return joined.select(
         "id", F.col("n").alias("n_shingles"),
