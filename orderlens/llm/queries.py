@@ -14,6 +14,7 @@ from orderlens.llm import (
     bpe,
     exact_dedup,
     line_dedup,
+    main_text,
     packing,
     personal_data,
     quality_classifier,
@@ -21,6 +22,7 @@ from orderlens.llm import (
     repeated_passages,
     secret_scan,
     similar_documents,
+    target_sampling,
 )
 from orderlens.llm.spans import spans_as_text
 from orderlens.llm.tokenizer_files import BYTE_VOCABULARY, WORD_VOCABULARY, tokenizer_file
@@ -128,3 +130,20 @@ def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.expr(spans_as_text("personal.strict")), 256).alias("base_sha256"),
         F.expr(spans_as_text("personal.spans")).alias("spans"),
     )
+
+
+def run_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
+    extracted = main_text.with_main_text(pages, keep_html=False)
+    return extracted.select(
+        "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("bigint").alias("n_chars"),
+    )
+
+
+def run_target_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document reads like the benchmark texts, and the ranks of
+    a tenth drawn accordingly."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    sampled = target_sampling.sample_like(read_documents(spark, tables_dir), benchmark, keep_text=False)
+    return sampled.select("doc_id", "sampling.*")
