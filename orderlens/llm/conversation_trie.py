@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import staged
+from orderlens.llm.tables import in_few_parts, staged
 from orderlens.llm.tree_totals import subtree_totals
-from orderlens.operators.numbering import with_positions
 
 #: Turns of one conversation that are summed up in one piece.
 PIECE_TURNS = 1000
@@ -48,10 +47,14 @@ def outline_turns(
         F.xxhash64(F.lit("second"), role, text).alias("digest2"), F.char_length(text).cast("bigint").alias("chars"),
     )
     order = [F.asc("conv_id"), F.asc_nulls_first("turn"), F.asc("role"), F.asc("opening"), F.asc("digest")]
-    placed = staged(with_positions(turns, order, "position").drop("turn", "role", "opening"), "turns")
-    first = placed.groupBy("conv_id").agg(F.min("position").alias("first"))
-    return placed.join(first, "conv_id").select(
-        "conv_id", (F.col("position") - F.col("first") + 1).alias("place"), "digest", "digest2", "chars")
+    ordered = turns.orderBy(*order).select("conv_id", "digest", "digest2", "chars", F.monotonically_increasing_id().alias("row"))
+    # Rows of a sorted partition have consecutive numbers; the next partition may go on with the same conversation.
+    ordered = staged(ordered, "turns").withColumn("part", F.shiftright("row", 33))
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("conv_id", "part").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "conv_id", "part", (F.col("first") - F.coalesce(F.sum("n").over(earlier), F.lit(0)) - 1).alias("before"))
+    placed = ordered.join(in_few_parts(parts, ordered.count()), ["conv_id", "part"])
+    return placed.select("conv_id", (F.col("row") - F.col("before")).alias("place"), "digest", "digest2", "chars")
 
 
 def _beginnings(turns: DataFrame) -> DataFrame:
@@ -72,7 +75,7 @@ def _beginnings(turns: DataFrame) -> DataFrame:
         (beginning - F.col("number")).cast("decimal(38,0)").alias("parent"))
 
 
-def _lists_of_ends(ends: DataFrame) -> DataFrame:
+def _lists_of_ends(ends: DataFrame, conversations: int) -> DataFrame:
     """SHA-256 of the ascending ids of the conversations that end at each node.
     Ids are joined in pieces first, which are then hashed one after another."""
     node = ["depth", "beginning"]
@@ -96,7 +99,7 @@ def _lists_of_ends(ends: DataFrame) -> DataFrame:
             yield _digests([(*current, state.hexdigest())])
 
     in_order = pieces.repartition(*node).sortWithinPartitions(*node, "piece").select(*node, "ids")
-    return in_order.mapInArrow(digest, "depth bigint, beginning decimal(38,0), ends_sha256 string")
+    return in_few_parts(in_order, conversations).mapInArrow(digest, "depth bigint, beginning decimal(38,0), ends_sha256 string")
 
 
 def _digests(rows: list[tuple]) -> pa.RecordBatch:
@@ -121,7 +124,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     ids = (conversations or turns).select("conv_id").filter("conv_id IS NOT NULL").distinct()
     smallest, count = ids.agg(F.min("conv_id"), F.count(F.lit(1))).first()
-    rows = staged(_beginnings(turns), "beginnings")
+    length = turns.count()
+    rows = staged(in_few_parts(_beginnings(turns), length), "beginnings")
 
     last = rows.groupBy("conv_id").agg(F.max(F.struct("depth", "beginning")).alias("last"))
     ends = ids.join(last, "conv_id", "left").select(
@@ -138,7 +142,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         F.lit(0).cast("bigint").alias("depth"), F.lit(0).cast("decimal(38,0)").alias("beginning"),
         F.lit(smallest).cast("bigint").alias("conv_id"), F.lit(count).alias("n_convs"),
         F.lit(0).cast("bigint").alias("chars"), F.lit(None).cast("decimal(38,0)").alias("parent"), "path")
-    nodes = staged(nodes.unionByName(root), "trie-nodes")
+    nodes = staged(in_few_parts(nodes.unionByName(root), length), "trie-nodes")
 
     key = ["depth", "beginning"]
     children = nodes.filter("depth > 0").groupBy((F.col("depth") - 1).alias("depth"), F.col("parent").alias("beginning")).agg(
@@ -149,11 +153,12 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     parent_id = F.when(F.col("depth") == 1, F.lit(smallest)).otherwise(F.col("parent_conv_id")).cast("bigint")
     deep = nodes.filter("depth > 1").join(parents, ["depth", "parent"])
     shallow = nodes.filter("depth <= 1").withColumn("parent_conv_id", F.lit(None).cast("bigint"))
-    named = staged(
-        deep.unionByName(shallow).join(children, key, "left").join(_lists_of_ends(ends), key, "left").select(
-            "conv_id", "depth", parent_id.alias("parent_conv_id"), "n_convs",
-            F.coalesce("n_children", F.lit(0)).cast("bigint").alias("n_children"), "chars", "path",
-            F.coalesce("ends_sha256", F.lit(_EMPTY_LIST)).alias("ends_sha256")), "named-nodes")
+    named = deep.unionByName(shallow).join(in_few_parts(children, length), key, "left").join(
+        _lists_of_ends(ends, count), key, "left")
+    named = staged(in_few_parts(named, length).select(
+        "conv_id", "depth", parent_id.alias("parent_conv_id"), "n_convs",
+        F.coalesce("n_children", F.lit(0)).cast("bigint").alias("n_children"), "chars", "path",
+        F.coalesce("ends_sha256", F.lit(_EMPTY_LIST)).alias("ends_sha256")), "named-nodes")
 
     totals = subtree_totals(named.select(
         F.col("conv_id").alias("node"), "depth", F.col("parent_conv_id").alias("parent"),

@@ -10,6 +10,9 @@ from orderlens.session import fresh_folder
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rows of numbers that one task handles at least, where there are so many.
+ROWS_PER_PART = 50_000
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """The table written to the shared work folder and read back.
@@ -23,6 +26,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_few_parts(df: DataFrame, rows: int) -> DataFrame:
+    """The table in no more partitions than ``rows`` rows need to keep all
+    cores busy, so that short tables do not cost as many tasks and files as
+    long ones."""
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_PART))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column is called so."""
     taken = {c.lower() for c in df.columns}
