@@ -8,14 +8,20 @@ partition, rows are range-partitioned and sorted by company and status
 time, so Parquet row-group statistics also skip other companies.
 
 A status change moves an order to another day, so the layout is a snapshot,
-not a self-maintaining index: ``write_order_layout`` rewrites it whole and
-``merge_into_layout`` rewrites only the partitions a change set touches.
+not a self-maintaining index: ``write_order_layout`` rewrites it whole,
+``merge_into_layout`` rewrites only the partitions a change set touches, and
+``compact_layout`` those of past days that have more files than they need.
+
+Merges and compactions replace partitions of a folder in use, which no file
+system does in one step.  The new content is therefore staged first.  While
+partitions are being replaced, ``read_order_layout`` takes their rows from the
+staged copy, and a run that stops is completed by the next one.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +35,8 @@ from orderlens.plans.report import recent_orders
 from orderlens.session import fresh_folder
 from orderlens.settings import DEFAULT_WEEKS, EXAMPLE_AS_OF
 from orderlens.sources.schemas import ORDER_COLUMNS, ORDER_LAYOUT_SCHEMA
-from orderlens.sources.snapshots import (drop_own_snapshot, last_number, latest_snapshot,
-                                         new_snapshot_path, snapshot_path, write_snapshot)
+from orderlens.sources.snapshots import (drop_own_snapshot, file_system, last_number,
+                                         snapshot_path, write_snapshot)
 from orderlens.sources.tables import read_companies, read_order_dump, read_order_facts
 
 PARTITION_COLUMNS = ("operation_type", "status_day")
@@ -65,32 +71,52 @@ def _write(rows: DataFrame, path: str, mode: str, num_partitions: int | None,
 
 def write_order_layout(orders: DataFrame, path: str,
                        num_partitions: int | None = None) -> None:
-    """Write the partitioned layout of ``orders`` as the newest one in ``path``.
+    """Replace the layout in ``path`` by that of ``orders``.
 
     Every row is kept, NULL type or status time included (they land in the
     default partition).  The range shuffle splits a large (type, day) group
     over several tasks, and each task writes few partitions, so neither skew
-    nor a flood of small files arises.  Each layout gets a numbered folder of
-    its own, which readers take only once it has committed: when a write
-    fails, the layout before it is still the current one.
+    nor a flood of small files arises.  Spark moves the new files in only once
+    all are written: when a write fails, the layout before it is still there.
+    Partitions that the new layout lacks are emptied.
     """
-    target = new_snapshot_path(orders.sparkSession, path)
-    _write(layout_rows(orders), target, "errorifexists", num_partitions, dynamic=False)
-
-
-def current_layout(spark: SparkSession, path: str) -> str:
-    """Folder of the newest complete layout in ``path``; ``path`` itself when
-    it holds the partitions directly."""
-    newest = latest_snapshot(spark, path)
-    if newest is None and last_number(spark, path):
-        raise FileNotFoundError(f"no complete layout in {path}")
-    return newest or path
+    spark, rows = orders.sparkSession, layout_rows(orders)
+    before = _partition_keys_in(spark, path)
+    if before:
+        _finish_staged_change(spark, path)
+    _write(rows, path, "overwrite", num_partitions, dynamic=bool(before))
+    if before:
+        # One row per partition of the layout: a bounded list.
+        now = {r[0] for r in rows.select(_partition_key()).distinct().collect()}
+        stale = [key for key in before if key not in now]
+        if stale:
+            _clear_partitions(spark, path, stale)
+
+
+def _partition_keys_in(spark: SparkSession, path: str) -> list[str]:
+    """Keys of the partition folders in ``path``; none when it doesn't exist."""
+    fs, root, jvm = file_system(spark, path)
+    folders = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "*=*/*=*")) if fs.exists(root) else []
+    keys = []
+    for folder in folders or []:
+        values = [part.split("=", 1)[1] for part in folder.getPath().toString().rsplit("/", 2)[1:]]
+        keys.append("|".join("-" if v == "__HIVE_DEFAULT_PARTITION__" else v for v in values))
+    return keys
+
+
+def _folder_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(path).select(*LAYOUT_COLUMNS)
 
 
 def read_order_layout(spark: SparkSession, path: str) -> DataFrame:
-    """The current layout with its partition columns, in layout column order."""
-    folder = current_layout(spark, path)
-    return spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(folder).select(*LAYOUT_COLUMNS)
+    """The layout with its partition columns, in layout column order.  Rows of
+    partitions whose replacement was stopped come from the staged copy."""
+    rows, root = _folder_rows(spark, path), path.rstrip("/")
+    started = last_number(spark, f"{root}/{_STARTED}", committed=True)
+    if started <= last_number(spark, f"{root}/{_APPLIED}", committed=True):
+        return rows
+    keys = [r["partition_key"] for r in _staged(spark, path, _KEYS, started).collect()]
+    return rows.filter(~_partition_key().isin(keys)).unionByName(_staged_rows(spark, path, started))
 
 
 def recent_orders_from_layout(layout: DataFrame, companies: DataFrame,
@@ -127,16 +153,13 @@ def merge_into_layout(spark: SparkSession, path: str, changes: DataFrame,
     The new content of the changed partitions is first staged as a numbered
     snapshot under ``_merge_staged`` (with the partition keys under
     ``_merge_keys``); Spark skips ``_`` folders when it reads the layout.
-    Only then are the partitions rewritten with dynamic partition overwrite
-    and the partitions left with no row replaced by empty ones, and the
-    merge's number is recorded under ``_merge_applied``.  A run that stops
+    Only then are the partitions rewritten (see ``replace_partitions``).  A run that stops
     before the staged snapshot commits changed nothing; a run that stops
     after it is completed from the staged copy by the next merge, before
     that merge reads the folder.  Merging the same change set twice changes
     nothing (on ties the folder's row is kept).
     """
-    path = current_layout(spark, path)
-    _finish_staged_merge(spark, path)
+    _finish_staged_change(spark, path)
     folder = read_order_layout(spark, path)
     incoming = layout_rows(changes).filter(F.col("order_id").isNotNull())
 
@@ -173,34 +196,77 @@ def merge_into_layout(spark: SparkSession, path: str, changes: DataFrame,
     if not touched_rows:
         return
     touched_keys = [r["_p"] for r in touched_rows]
-    emptied = [r["_p"] for r in touched_rows if r["_n"] == 0]
 
     untouched_rows = folder.filter(_partition_key().isin(touched_keys)) \
         .filter(F.col("order_id").isNotNull()) \
         .join(contested, "order_id", "left_anti")
     new_content = untouched_rows.select(*LAYOUT_COLUMNS).unionByName(
         winners.filter(_partition_key().isin(touched_keys)).select(*LAYOUT_COLUMNS))
+    replace_partitions(spark, path, new_content, {r["_p"]: r["_n"] for r in touched_rows})
+
+
+def compact_layout(spark: SparkSession, path: str, before: date, rows_per_file: int | None = None) -> None:
+    """Rewrite the partitions of days before ``before`` that have more files
+    than their rows need into that many files.
+
+    All other partitions, those without a day included, keep their files.  No
+    row changes or moves, so a second run finds nothing to do.  Files are
+    counted from their metadata; only partitions to be rewritten are read.
+    """
+    rows_per_file = rows_per_file or ROWS_PER_FILE
+    _finish_staged_change(spark, path)
+    stored = spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(path).filter(F.col("status_day") < F.lit(before))
+    files = stored.groupBy(_partition_key().alias("key"), F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    partitions = files.groupBy("key").agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"))
+    crowded = partitions.filter(F.col("files") > F.ceil(F.col("rows") / rows_per_file))
+    # One row per partition of the layout at most: a bounded list.
+    rows = {r["key"]: r["rows"] for r in crowded.collect()}
+    if rows:
+        content = stored.filter(_partition_key().isin(list(rows))).select(*LAYOUT_COLUMNS)
+        replace_partitions(spark, path, content, rows, rows_per_file)
+
+
+# Folders of a change in progress, inside the layout folder.  Their names
+# start with "_", so Spark skips them when it reads the layout.
+_STAGED = "_merge_staged"
+_KEYS = "_merge_keys"
+_STARTED = "_merge_started"
+_APPLIED = "_merge_applied"
+#: Rows of one file, so that large partitions are read by several tasks.
+ROWS_PER_FILE = 5_000_000
+
 
+def replace_partitions(spark: SparkSession, path: str, content: DataFrame, rows: dict[str, int],
+                       rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace the partitions named by the keys of ``rows`` by ``content``,
+    which holds so many rows for each; those with none become empty.
+
+    A run that stops before the staged copy commits changed nothing; one that
+    stops after it is completed from the copy by the next change.
+    """
     root = path.rstrip("/")
     number = 1 + max(last_number(spark, f"{root}/{name}") for name in (_KEYS, _STAGED, _APPLIED))
-    keys = spark.createDataFrame([(k, k in emptied) for k in touched_keys],
-                                 "partition_key string, emptied boolean")
+    keys = spark.createDataFrame(
+        [(key, -(-n // rows_per_file)) for key, n in rows.items()], "partition_key string, files bigint")
     own = [write_snapshot(keys.coalesce(1), f"{root}/{_KEYS}", number),
-           write_snapshot(new_content, f"{root}/{_STAGED}", number)]
+           write_snapshot(content, f"{root}/{_STAGED}", number)]
     _apply_staged_merge(spark, path, number)
     for snapshot in own:
         drop_own_snapshot(spark, snapshot)
 
 
-# Folders of a merge in progress, inside the layout folder.  Their names
-# start with "_", so readers of the layout skip them.
-_STAGED = "_merge_staged"
-_KEYS = "_merge_keys"
-_APPLIED = "_merge_applied"
+def _staged(spark: SparkSession, path: str, name: str, number: int) -> DataFrame:
+    return spark.read.parquet(snapshot_path(spark, f"{path.rstrip('/')}/{name}", number))
 
 
-def _finish_staged_merge(spark: SparkSession, path: str) -> None:
-    """Apply a staged merge that a stopped run did not finish."""
+def _staged_rows(spark: SparkSession, path: str, number: int) -> DataFrame:
+    folder = snapshot_path(spark, f"{path.rstrip('/')}/{_STAGED}", number)
+    return spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(folder).select(*LAYOUT_COLUMNS)
+
+
+def _finish_staged_change(spark: SparkSession, path: str) -> None:
+    """Apply a staged change that a stopped run did not finish."""
     root = path.rstrip("/")
     staged = last_number(spark, f"{root}/{_STAGED}", committed=True)
     if staged > last_number(spark, f"{root}/{_APPLIED}", committed=True):
@@ -208,19 +274,28 @@ def _finish_staged_merge(spark: SparkSession, path: str) -> None:
 
 
 def _apply_staged_merge(spark: SparkSession, path: str, number: int) -> None:
-    """Rewrite the partitions of staged merge ``number`` from the staged copy.
+    """Rewrite the partitions of staged change ``number`` from the staged copy.
     Repeating this after a stop gives the same folder."""
     root = path.rstrip("/")
-    keys = spark.read.parquet(snapshot_path(spark, f"{root}/{_KEYS}", number)).collect()
-    emptied = [r["partition_key"] for r in keys if r["emptied"]]
-    if len(emptied) < len(keys):
-        content = spark.read.schema(ORDER_LAYOUT_SCHEMA).parquet(
-            snapshot_path(spark, f"{root}/{_STAGED}", number)).select(*LAYOUT_COLUMNS)
-        _write(content, path, "overwrite", None, dynamic=True)
+    record = spark.createDataFrame([(number,)], "merge_number bigint").coalesce(1)
+    keys = _staged(spark, path, _KEYS, number)
+    write_snapshot(record, f"{root}/{_STARTED}", number)
+    emptied = [r["partition_key"] for r in keys.filter("files = 0").collect()]
+    _write_files(_staged_rows(spark, path, number), keys, path)
     if emptied:
         _clear_partitions(spark, path, emptied)
-    write_snapshot(spark.createDataFrame([(number,)], "merge_number bigint").coalesce(1),
-                   f"{root}/{_APPLIED}", number)
+    write_snapshot(record, f"{root}/{_APPLIED}", number)
+
+
+def _write_files(content: DataFrame, keys: DataFrame, path: str) -> None:
+    """Overwrite the partitions that ``content`` has rows of, each with about as
+    many files as ``keys`` says: rows are dealt to that many tasks."""
+    dealt = content.withColumn("partition_key", _partition_key()).join(F.broadcast(keys), "partition_key").withColumn(
+        "file", F.pmod(F.xxhash64("order_id", "reference_no", "status_at"), F.col("files")))
+    tasks = _write_tasks(content.sparkSession, None)
+    (dealt.repartition(tasks, "partition_key", "file").select(*LAYOUT_COLUMNS)
+     .sortWithinPartitions(*_CLUSTER_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def _clear_partitions(spark: SparkSession, path: str, keys: list[str]) -> None:
@@ -254,7 +329,7 @@ def _clear_partitions(spark: SparkSession, path: str, keys: list[str]) -> None:
             try:
                 spark.sql(statement)
             except Exception:
-                left = read_order_layout(spark, path).filter(
+                left = _folder_rows(spark, path).filter(
                     F.col("operation_type").isNull()
                     & (F.col("status_day").isNull() if day == "-"
                        else F.col("status_day") == F.lit(day).cast("date")))
@@ -288,6 +363,20 @@ def run_recent_orders_from_layout(spark: SparkSession, tables_dir: str,
                                      read_companies(spark, tables_dir), as_of=as_of)
 
 
+def run_order_facts_compaction(spark: SparkSession, tables_dir: str,
+                               layout_dir: str | None = None,
+                               as_of: date = EXAMPLE_AS_OF) -> DataFrame:
+    """Compact the days before the report's window of ``as_of`` and return the
+    folder read back.  Without a folder, one is written and merged first."""
+    path = layout_dir
+    if path is None:
+        path = fresh_folder(spark, "order-layout")
+        write_order_layout(read_order_facts(spark, tables_dir), path)
+        merge_into_layout(spark, path, type_order_dump(read_order_dump(spark, tables_dir)))
+    compact_layout(spark, path, before=as_of - timedelta(weeks=DEFAULT_WEEKS))
+    return read_order_layout(spark, path)
+
+
 def run_order_layout_merge(spark: SparkSession, tables_dir: str,
                            layout_dir: str | None = None) -> DataFrame:
     """Write the layout of ``order_facts`` (when no folder is given), merge the

@@ -16,6 +16,7 @@ SQL_DIR = Path(__file__).parent / "sql"
 # Estimating job -> file with the exact values it estimates.
 ESTIMATE_STATEMENTS = {
     "recent_orders_approx_client_counts": "exact_window_distinct_orders.sql",
+    "frequent_client_references": "exact_reference_rows.sql",
     "status_delay_quantiles": "exact_status_delay_quantiles.sql",
 }
 

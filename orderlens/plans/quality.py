@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.durations import hours_between
 from orderlens.functions.window import status_window
 from orderlens.operators.filters import company_ids_list, of_companies, with_status_day
 from orderlens.operators.joins import fits_broadcast
@@ -162,17 +163,6 @@ def approx_client_counts(order_facts: DataFrame, as_of: date = EXAMPLE_AS_OF,
     )
 
 
-def _hours_between(start: str, end: str):
-    """Fractional hours from ``start`` to ``end`` (zone-free for NTZ)."""
-    span = F.col(end) - F.col(start)
-    return (
-        F.extract(F.lit("DAY"), span).cast("double") * 24
-        + F.extract(F.lit("HOUR"), span).cast("double")
-        + F.extract(F.lit("MINUTE"), span).cast("double") / 60
-        + F.extract(F.lit("SECOND"), span).cast("double") / 3600
-    )
-
-
 def status_delay_quantiles(order_facts: DataFrame, before: date = date(2027, 1, 1),
                            accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of hours from creation to the
@@ -185,7 +175,7 @@ def status_delay_quantiles(order_facts: DataFrame, before: date = date(2027, 1,
         F.col("operation_type").isNotNull() & F.col("created_at").isNotNull()
         & F.col("status_at").isNotNull() & (F.col("status_at") >= F.col("created_at"))
         & (F.col("status_at") < end)
-    ).withColumn("delay_hours", _hours_between("created_at", "status_at"))
+    ).withColumn("delay_hours", hours_between("created_at", "status_at"))
     q = F.percentile_approx("delay_hours", [0.5, 0.9], accuracy)
     return (
         rows.groupBy("operation_type")

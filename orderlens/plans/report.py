@@ -259,16 +259,6 @@ def run_recent_orders_current(spark: SparkSession, tables_dir: str,
                                 read_companies(spark, tables_dir), as_of=as_of)
 
 
-def run_recent_orders_point_in_time(spark: SparkSession, tables_dir: str,
-                                    as_of: date = date(2026, 6, 30)) -> DataFrame:
-    """Report as it would have read at the end of ``as_of``, with each order's
-    status as of then: rows re-exported later with a newer status are
-    ignored, and the order's latest status known by then is used."""
-    return recent_latest_orders(read_order_facts(spark, tables_dir),
-                                read_companies(spark, tables_dir), as_of=as_of,
-                                status_as_of=as_of)
-
-
 def run_recent_orders_delta(spark: SparkSession, tables_dir: str,
                             as_of: date = EXAMPLE_AS_OF) -> DataFrame:
     """Rows entering or leaving the report from the day before ``as_of``."""

@@ -5,11 +5,13 @@ from orderlens.sources.schemas import (
     ORDER_COLUMNS,
     ORDER_DUMP_SCHEMA,
     ORDER_FACTS_SCHEMA,
+    ORDER_STATUS_HISTORY_SCHEMA,
 )
 from orderlens.sources.tables import (
     read_companies,
     read_order_dump,
     read_order_facts,
+    read_order_status_history,
     stream_companies,
     stream_order_facts,
     table_path,
@@ -20,9 +22,11 @@ __all__ = [
     "ORDER_COLUMNS",
     "ORDER_DUMP_SCHEMA",
     "ORDER_FACTS_SCHEMA",
+    "ORDER_STATUS_HISTORY_SCHEMA",
     "read_companies",
     "read_order_dump",
     "read_order_facts",
+    "read_order_status_history",
     "stream_companies",
     "stream_order_facts",
     "table_path",

@@ -44,6 +44,15 @@ ORDER_DUMP_SCHEMA = T.StructType(
     ]
 )
 
+# The log of status changes: which status an order took on, and when.
+ORDER_STATUS_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("status_id", T.IntegerType()),
+        T.StructField("status_at", T.TimestampNTZType()),
+    ]
+)
+
 COMPANIES_SCHEMA = T.StructType(
     [
         T.StructField("company_id", T.LongType()),

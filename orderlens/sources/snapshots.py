@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 _SNAPSHOT = re.compile(r"^v(\d+)(?:-[0-9a-f]+)?$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, the path itself, and the JVM."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -28,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _snapshots(spark: SparkSession, table_dir: str) -> list[tuple[int, bool, str]]:
     """(number, committed, folder name) of every snapshot folder, sorted."""
-    fs, root, jvm = _fs(spark, table_dir)
+    fs, root, jvm = file_system(spark, table_dir)
     if not fs.exists(root):
         return []
     found = []
@@ -93,5 +94,5 @@ def snapshot_path(spark: SparkSession, table_dir: str, number: int) -> str | Non
 
 def drop_own_snapshot(spark: SparkSession, path: str) -> None:
     """Remove a snapshot folder that the calling job wrote in this run."""
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = file_system(spark, path)
     fs.delete(hpath, True)

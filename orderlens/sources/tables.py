@@ -14,6 +14,7 @@ from orderlens.sources.schemas import (
     COMPANIES_SCHEMA,
     ORDER_DUMP_SCHEMA,
     ORDER_FACTS_SCHEMA,
+    ORDER_STATUS_HISTORY_SCHEMA,
 )
 
 
@@ -40,6 +41,11 @@ def read_order_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, table_path(tables_dir, "order_dump"), ORDER_DUMP_SCHEMA)
 
 
+def read_order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of status changes."""
+    return _read(spark, table_path(tables_dir, "order_status_history"), ORDER_STATUS_HISTORY_SCHEMA)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -12,8 +12,8 @@ import os
 
 import pytest
 
-from orderlens.plans import (clusters, dump, extracts, layout, lookup, merge, quality,
-                             report, validation)
+from orderlens.plans import (clients, clusters, dump, extracts, history, layout, lookup, merge,
+                             quality, report, validation)
 from orderlens.plans.oracles import estimate_queries, oracle_queries
 from orderlens.streaming import lookup as stream_lookup
 from orderlens.streaming import report as stream_report
@@ -35,6 +35,7 @@ JOBS = {
     "order_layout_write": layout.run_order_layout_write,
     "recent_orders_from_layout": layout.run_recent_orders_from_layout,
     "order_layout_merge": layout.run_order_layout_merge,
+    "order_facts_compaction": layout.run_order_facts_compaction,
     "order_dump_typing": dump.run_order_dump_typing,
     "order_dump_time_quality": dump.run_order_dump_time_quality,
     "order_dump_quarantine": dump.run_order_dump_quarantine,
@@ -56,6 +57,14 @@ JOBS = {
     "company_code_clusters": clusters.run_company_code_clusters,
     "recent_orders_stream": stream_report.run_recent_orders_stream,
     "company_lookup_stream": stream_lookup.run_company_lookup_stream,
+    "recent_orders_point_in_time": history.run_recent_orders_point_in_time,
+    "order_status_periods": history.run_order_status_periods,
+    "order_status_reconciliation": history.run_order_status_reconciliation,
+    "order_status_paths": history.run_order_status_paths,
+    "client_status_times": history.run_client_status_times,
+    "client_month_end_statuses": history.run_client_month_end_statuses,
+    "recent_orders_window_sizes": clients.run_recent_orders_window_sizes,
+    "similar_company_codes": clients.run_similar_company_codes,
 }
 
 FOLDERS = ["sf0.001", "odd"]
@@ -137,3 +146,16 @@ def test_delay_quantiles_within_one_percent_of_rank(spark, data_dir, duck, folde
             assert ranks, f"estimate {value} is not an exact delay"
             target = q * n
             assert min(abs(i + 1 - target) for i in ranks) <= max(1.0, 0.01 * n)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_frequent_references_within_a_thousandth_of_the_rows(spark, data_dir, duck, folder):
+    found = clients.run_frequent_client_references(spark, os.path.join(data_dir, folder)).collect()
+    exact = {(c, r): (rows, n) for c, r, rows, n in duck[folder].execute(
+        estimate_queries()["frequent_client_references"]).fetchall()}
+    pairs = {(r["company_id"], r["reference_no"]) for r in found}
+    assert len(pairs) == len(found)
+    assert pairs >= {key for key, (rows, n) in exact.items() if rows >= max(2, 0.01 * n)}
+    for r in found:
+        rows, n = exact[r["company_id"], r["reference_no"]]
+        assert rows >= max(2, 0.009 * n) and abs(r["order_rows"] - rows) <= 0.001 * n

@@ -7,15 +7,12 @@ The rows built here are made up for the test.  The report window for
 
 from __future__ import annotations
 
-import os
 from datetime import date, datetime
 
 import pytest
 
-from orderlens.plans.report import (current_orders, orders_as_of, recent_latest_orders,
-                                    recent_orders, run_recent_orders_point_in_time)
+from orderlens.plans.report import current_orders, orders_as_of, recent_latest_orders, recent_orders
 from orderlens.sources.schemas import COMPANIES_SCHEMA, ORDER_FACTS_SCHEMA
-from orderlens.sources.tables import read_companies, read_order_facts
 
 AS_OF = date(2024, 3, 10)
 IDS = [45, 212]
@@ -85,13 +82,3 @@ def test_point_in_time_report_matches_brute_force(orders, companies):
     # order 2 was in its first status, and order 1 had its first status.
     status = {r["order_id"]: r["status_id"] for r in got.collect()}
     assert status == {1: 10, 2: 10, 3: 10}
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_point_in_time_job_matches_brute_force(spark, data_dir, folder):
-    tables = os.path.join(data_dir, folder)
-    past = date(2026, 6, 30)
-    got = run_recent_orders_point_in_time(spark, tables, as_of=past)
-    facts = read_order_facts(spark, tables)
-    want = recent_orders(orders_as_of(facts, past), read_companies(spark, tables), as_of=past)
-    assert rows_of(got) == rows_of(want)
