@@ -16,6 +16,7 @@ adds windows to its partition.  Sequence ids are unique over all partitions.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -36,6 +37,11 @@ _END_OF_DOCUMENT = 0
 #: Open windows of one tier before the fullest is completed.
 _OPEN_WINDOWS = 64
 
+#: White space from this length on is one piece of its own, cut out before the
+#: library splits the text: its pattern search fails on a million characters.
+_LONG = 100_000
+_LONG_SPACE = re.compile(f"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{_LONG},}}")
+
 _COLUMNS = (
     "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",
     "sequence_tokens", "step_id",
@@ -148,11 +154,25 @@ class TierPacker:
             self.finished.append((1 << (used - 1).bit_length(), window.pieces))
 
 
+def _ordinary_ids(text: str, encoding) -> list[int]:
+    """Ids of a text without special tokens."""
+    ids, at = [], 0
+    for space in _LONG_SPACE.finditer(text) if len(text) >= _LONG else ():
+        # The last character goes with the word that follows.
+        end = space.end() - (space.end() < len(text))
+        ids += encoding.encode_ordinary(text[at:space.start()])
+        ids += encoding._encode_single_piece(text[space.start():end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def _ids(text: str, encoding) -> np.ndarray:
     """Ids of a text, where the strings of special tokens are these tokens,
     then the end of the document."""
-    special = any(s in text for s in encoding.special_tokens_set)
-    ids = encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
+    special = [s for s in encoding.special_tokens_set if s in text]
+    ids: list[int] = []
+    for part in re.split(f"({'|'.join(map(re.escape, special))})", text) if special else [text]:
+        ids += [encoding.encode_single_token(part)] if part in special else _ordinary_ids(part, encoding)
     return np.append(np.asarray(ids, dtype="<u4"), np.uint32(_END_OF_DOCUMENT))
 
 
