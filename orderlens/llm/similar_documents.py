@@ -19,12 +19,14 @@ it has members.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import staged
+from orderlens.llm.tables import discard, free_name, staged
 from orderlens.llm.word_windows import distinct, list_array, mixed, window_hashes, word_hashes
 from orderlens.operators.components import connected_components
 from orderlens.operators.joins import fits_broadcast
@@ -76,10 +78,19 @@ def _digest(found: np.ndarray) -> int:
     return int(mixed(found * np.uint64(0x2545F4914F6CDD1D) + np.uint64(len(found))).sum().view(np.int64))
 
 
+def _weights(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Place of n-grams in the global order before their hash: 0 if rare, else
+    their count in the sample."""
+    listed, counts = frequent
+    if not len(listed):
+        return np.zeros(len(found), dtype=np.int64)
+    at = np.minimum(np.searchsorted(listed, found), len(listed) - 1)
+    return np.where(listed[at] == found, counts[at], 0)
+
+
 def _outline(text: Column | str, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> Column:
     """Size and digest of a text's set, and its first n-grams in the global
     order: as many as two similar sets cannot both lack."""
-    listed, counts = frequent
 
     @F.arrow_udf("struct<n: bigint, digest: bigint, first: array<bigint>>")
     def outline(texts: pa.Array) -> pa.Array:
@@ -87,14 +98,10 @@ def _outline(text: Column | str, words: int, percent: int, frequent: tuple[np.nd
         for text in texts.to_pylist():
             found = shingles(text, words)
             n = len(found)
-            weight = np.zeros(n, dtype=np.int64)
-            if len(listed):
-                at = np.minimum(np.searchsorted(listed, found), len(listed) - 1)
-                weight = np.where(listed[at] == found, counts[at], 0)
             needed = n - -(-percent * n // 100) + 1 if n else 0
             sizes.append(n)
             digests.append(_digest(found))
-            firsts.append(found[np.lexsort((found, weight))[:needed]])
+            firsts.append(found[np.lexsort((found, _weights(found, frequent)))[:needed]])
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), list_array(firsts)],
             names=["n", "digest", "first"],
@@ -108,10 +115,17 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if fits_broadcast(ids, 1_000_000) else ids
 
 
-def _fragments(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
-    """The n-gram sets in ``sets`` (``id``, ``first_id``, ``copied``), each cut
-    once into fragments of the hash order: ``id``, ``fragment``, ``part``."""
-    edges = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)
+def _once(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each of ``keys``.  Only rows marked ``repeated`` can occur
+    again, so only they are shuffled."""
+    return rows.filter("NOT repeated").unionByName(rows.filter("repeated").dropDuplicates(keys)).drop("repeated")
+
+
+def _fragments(docs: DataFrame, sets: DataFrame, words: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """The n-gram sets in ``sets`` (``id``, ``first_id``, ``repeated``), each cut
+    once into fragments of the global order: ``id``, ``fragment``, ``part``.
+    Rare n-grams are cut by hash; the frequent ones are the last fragment."""
+    edges = np.arange(1, FRAGMENTS - 1, dtype=np.uint64) * np.uint64((1 << 64) // (FRAGMENTS - 1))
 
     @F.arrow_udf("array<array<bigint>>")
     def cut(texts: pa.Array, digests: pa.Array) -> pa.Array:
@@ -120,16 +134,15 @@ def _fragments(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
             found = shingles(text, words)
             # Another text of the same id has another set.
             if _digest(found) == digest:
-                parts += np.split(found, np.searchsorted(found, edges))
+                is_rare = _weights(found, frequent) == 0
+                rare = found[is_rare]
+                parts += [*np.split(rare, np.searchsorted(rare, edges)), found[~is_rare]]
             ends.append(len(parts))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), list_array(parts))
 
-    def of(wanted: DataFrame) -> DataFrame:
-        texts = docs.withColumnRenamed("id", "first_id").join(_small(wanted), "first_id")
-        return texts.select("id", F.posexplode(cut("text", "id")).alias("fragment", "part"))
-
-    # Only a set that several rows have can come from a repeated row.
-    return of(sets.filter("NOT copied")).unionByName(of(sets.filter("copied")).dropDuplicates(["id", "fragment"]))
+    texts = docs.withColumnRenamed("id", "first_id").join(_small(sets), "first_id")
+    cuts = texts.select("id", "repeated", F.posexplode(cut("text", "id")).alias("fragment", "part"))
+    return _once(cuts, ["id", "fragment"])
 
 
 def _overlap(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -157,7 +170,9 @@ def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     )
     ends = open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     rest = fragments.filter("fragment > 0").join(_small(ends), "id", "left_semi")
-    return _overlap(open_pairs, rest).filter(enough.format("(so_far + common)")).select("a", "b")
+    links = staged(_overlap(open_pairs, rest).filter(enough.format("(so_far + common)")).select("a", "b"), "links")
+    discard(open_pairs)
+    return links
 
 
 def link_similar(
@@ -179,30 +194,45 @@ def link_similar(
         "outlines",
     )
     known = outlines.filter("id IS NOT NULL AND n > 0")
-    sets = known.groupBy("n", "digest").agg(
-        F.min("id").alias("first_id"), (F.count(F.lit(1)) > 1).alias("copied"), F.first("first").alias("first")
+    sets = staged(
+        known.groupBy("n", "digest", "id").agg((F.count(F.lit(1)) > 1).alias("repeated"))
+        .groupBy("n", "digest").agg(F.min(F.struct("id", "repeated")).alias("f"))
+        .select("n", "digest", F.col("f.id").alias("first_id"), "f.repeated"), "shingle-sets",
     )
-    sets = staged(sets, "shingle-sets")
+    firsts = _once(outlines.join(_small(sets.withColumnRenamed("first_id", "id")), ["id", "n", "digest"]), ["n", "digest"])
 
-    keys = sets.select(F.col("digest").alias("id"), "n", F.posexplode("first").alias("k", "h"))
-    met = keys.groupBy("h").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1").select("h")
+    # The changing columns stand together, as shuffled rows compress better so.
+    keys = firsts.select(F.col("digest").alias("id"), "n", F.posexplode("first").alias("k", "h")).select("id", "n", "h", "k")
+    met = staged(
+        keys.groupBy("h").agg(F.count(F.lit(1)).alias("documents")).filter("documents > 1").select("h"), "met-shingles"
+    )
     shared = staged(keys.join(met, "h"), "shared-shingles")
+    # The n-grams are not needed again, and are most of the table.
+    rows = staged(outlines.drop("first"), "outlines")
+    known = rows.filter("id IS NOT NULL AND n > 0")
+    discard(outlines, met)
     own = shared.groupBy("id", "n").agg((F.first("n") * (100 - percent) / 100 - F.count(F.lit(1))).alias("own"))
-    shared = staged(shared.join(own.select("id", "own"), "id"), "ranked-shingles")
+    ranked = staged(shared.join(own.select("id", "own"), "id"), "ranked-shingles")
+    discard(shared)
 
     groups = sets.select(F.col("digest").alias("node"), F.col("digest").alias("component")).limit(0)
-    compared, fragments = groups.select(F.col("node").alias("a"), F.col("component").alias("b")), None
+    compared, cuts = groups.select(F.col("node").alias("a"), F.col("component").alias("b")), []
     # Different texts of one id are linked from the start.
     several = known.groupBy("id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b")
     links = staged(known.join(several.select("id", "a"), "id").select("a", F.col("digest").alias("b")).distinct(), "links")
     for most in ROUNDS:
-        members = shared.join(groups, F.col("id") == F.col("node"), "left").select(
+        members = ranked.join(groups, F.col("id") == F.col("node"), "left").select(
             "h", "id", "n", "k", "own", F.coalesce("component", "id").alias("component")
         )
         mixed_keys = members.groupBy("h").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")
-        ).filter("low < high").select("h")
-        members = staged(members.join(mixed_keys, "h"), "open-shingles")
+            F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least_n")
+        ).filter("low < high").select("h", "least_n")
+        # Drops a document from an n-gram where what follows it is too little
+        # for even the smallest document there, before any pairs are formed.
+        members = staged(
+            members.join(mixed_keys, "h").filter(f"(100 + {percent}) * (n - k) >= {percent} * (n + least_n)")
+            .drop("least_n"), "open-shingles",
+        )
         chosen = members
         if most:
             rank = Window.partitionBy("h").orderBy("own", "id")
@@ -220,14 +250,17 @@ def link_similar(
             ).distinct()
         )
         pairs = staged(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        discard(members)
         # Sets compared in an earlier round have their fragments already.
-        ends, cut = (p.select(F.explode(F.array("a", "b")).alias("id")).distinct() for p in (pairs, compared))
-        new = ends.join(cut, "id", "left_anti").join(sets.select(F.col("digest").alias("id"), "first_id", "copied"), "id")
-        added = staged(_fragments(docs, staged(new, "sets-to-cut"), shingle_words), "fragments")
-        fragments = fragments.unionByName(added) if fragments else added
+        ends, done = (p.select(F.explode(F.array("a", "b")).alias("id")).distinct() for p in (pairs, compared))
+        new = ends.join(done, "id", "left_anti").join(sets.select(F.col("digest").alias("id"), "first_id", "repeated"), "id")
+        new = staged(new, "sets-to-cut")
+        cuts.append(staged(_fragments(docs, new, shingle_words, frequent), "fragments"))
+        discard(new)
         compared = compared.unionByName(pairs.select("a", "b"))
-        links = links.unionByName(staged(_links(pairs, fragments, percent), "links"))
+        links = links.unionByName(_links(pairs, reduce(DataFrame.unionByName, cuts), percent))
         groups = staged(connected_components(links), "groups")
+    discard(ranked, *cuts)
 
     rooted = sets.join(groups, F.col("digest") == F.col("node"), "left").select(
         "n", "digest", "first_id", F.coalesce("component", "digest").alias("root")
@@ -235,7 +268,7 @@ def link_similar(
     names = staged(rooted.groupBy("root").agg(F.min("first_id").alias("component")), "group-names")
     # Broadcast where it fits: a large group has one root.
     classes = rooted.join(_small(names), "root").select("n", "digest", "component")
-    joined = outlines.join(classes, ["n", "digest"], "left")
+    joined = rows.join(classes, ["n", "digest"], "left")
     return joined.select(
         "id", F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"),
@@ -249,5 +282,6 @@ def keep_one_of_similar(
     """The document with the smallest id of each group; rows without an id
     and texts without words all stay."""
     linked = link_similar(docs, id_column, text_column, shingle_words, percent)
-    gone = linked.filter("id <> component").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(f"`{id_column}`") == F.col("_gone"), "left_anti")
+    name = free_name(docs, "gone")
+    gone = linked.filter("id <> component").select(F.col("id").alias(name)).distinct()
+    return docs.join(gone, F.col(f"`{id_column}`") == F.col(name), "left_anti")
