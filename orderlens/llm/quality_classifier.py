@@ -23,7 +23,9 @@ from orderlens.llm.word_windows import window_hashes, word_hashes
 
 SAMPLE_DOCUMENTS = 6_000
 HASH_BITS = 11
-KEEP_FROM = 0.5
+#: Documents are kept only if they score well clear of even odds, as the
+#: labellers miss bad texts more often than they blame good ones.
+KEEP_FROM = 0.8
 _SLICE = 1 << 20
 _STEPS, _RATE, _DECAY = 400, 4.0, 1e-6
 
