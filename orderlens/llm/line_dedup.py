@@ -19,6 +19,7 @@ import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from orderlens.llm.tables import free_name, staged
 from orderlens.session import fresh_folder
@@ -121,6 +122,26 @@ def _without_lines(text: str, dropped: str) -> str:
                    coalesce(get({dropped}, i), size(lines)) - coalesce(get({dropped}, i - 1) + 1, 0)))))), '\\n')"""
 
 
+def _batches(lines: DataFrame, count: int) -> list[DataFrame]:
+    """The lines in batches of whole documents.  Where ids are numbers, the
+    latest documents come first: later batches then add the fewest lines."""
+    if not isinstance(lines.schema["id"].dataType, NumericType):
+        part = F.pmod(F.xxhash64("id"), F.lit(count))
+        return [lines.filter(part == k) for k in range(count)]
+    shares = [k / count for k in range(1, count)]
+    edges = [None, *(sorted(set(lines.approxQuantile("id", shares, 0.01))) if shares else []), None]
+    batches = []
+    for low, high in reversed(list(zip(edges, edges[1:]))):
+        batch = lines
+        if low is not None:
+            batch = batch.filter(F.col("id") >= low)
+        if high is not None:
+            below = F.col("id") < high
+            batch = batch.filter(below | F.col("id").isNull() if low is None else below)
+        batches.append(batch)
+    return batches
+
+
 def drop_common_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", batches: int = BATCHES,
 ) -> DataFrame:
@@ -135,39 +156,29 @@ def drop_common_lines(
     """
     spark = docs.sparkSession
     into, text = free_name(docs, "lines"), free_name(docs, "plain")
+    doc, text_hash, gone = (free_name(docs, n) for n in ("line_doc", "text_hash", "dropped"))
     plain = docs.withColumn(text, F.coalesce(F.col(f"`{text_column}`"), F.lit("")))
     lines = staged(_document_lines(plain, id_column, text), "document-lines")
 
-    # Latest documents first: later batches then add the fewest lines.
-    shares = [k / batches for k in range(1, batches)]
-    bounds = sorted(set(lines.approxQuantile("id", shares, 0.01))) if shares else []
     index = LineIndex(spark)
-    first = lines.filter("is_first")
-    edges = [None, *bounds, None]
-    for low, high in reversed(list(zip(edges, edges[1:]))):
-        batch = first
-        if low is not None:
-            batch = batch.filter(F.col("id") >= low)
-        if high is not None:
-            below = F.col("id") < high
-            batch = batch.filter(below | F.col("id").isNull() if low is None else below)
+    for batch in _batches(lines.filter("is_first"), batches):
         index.add(batch)
 
     dropped = (
         lines.join(index.common_lines(), _KEYS)
         .filter(F.coalesce(F.col("id") < F.col("latest"), F.col("latest").isNotNull()))
-        .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash"))
-        .agg(F.sort_array(F.collect_set("position")).alias("_dropped"))
+        .groupBy(F.col("id").alias(doc), F.col("text_hash").alias(text_hash))
+        .agg(F.sort_array(F.collect_set("position")).alias(gone))
     )
     joined = plain.join(
         dropped,
-        F.col(f"`{id_column}`").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text_hash")),
+        F.col(f"`{id_column}`").eqNullSafe(F.col(doc)) & (F.xxhash64(text) == F.col(text_hash)),
         "left",
     )
-    kept = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.expr(_without_lines(text, "_dropped")))
+    kept = F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.expr(_without_lines(text, gone)))
     counts = F.struct(
         F.expr(f"size({_LINES.format(text=text)})").cast("bigint").alias("total"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint").alias("dropped"),
+        F.coalesce(F.size(gone), F.lit(0)).cast("bigint").alias("dropped"),
     )
     return joined.select(
         *[kept.alias(c) if c == text_column else F.col(f"`{c}`") for c in docs.columns], counts.alias(into)

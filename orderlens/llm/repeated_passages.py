@@ -116,6 +116,7 @@ def remove_repeated_passages(
     ``passages`` keeps its name, and the new one has an underscore in front.
     """
     into = free_name(docs, "passages")
+    own, own_id, returned, returned_id = (free_name(docs, n) for n in ("alone", "alone_id", "first", "first_id"))
     doc, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
 
     short = docs.filter(doc.isNotNull()).select(
@@ -124,15 +125,15 @@ def remove_repeated_passages(
     alone = _by_document(
         short.groupBy("h").agg(F.min("id").alias("id"), F.max("id").alias("last"))
         .filter("id = last").select("id", "h"),
-        "_alone",
-    ).withColumnRenamed("id", "_alone_id")
+        own,
+    ).withColumnRenamed("id", own_id)
     # Both uses of this join read one shuffle of the texts.  A filter on the
     # id would be pushed below one of them and shuffle the texts again.
-    texts = docs.join(alone, doc == F.col("_alone_id"), "left")
+    texts = docs.join(alone, doc == F.col(own_id), "left")
     candidates = texts.select(
-        doc.alias("id"), F.explode(_candidates(doc.isNotNull(), text, F.col("_alone"), window_words)).alias("h")
+        doc.alias("id"), F.explode(_candidates(doc.isNotNull(), text, F.col(own), window_words)).alias("h")
     )
-    first = _by_document(candidates.groupBy("h").agg(F.min("id").alias("id")), "_first")
-    joined = texts.join(first.withColumnRenamed("id", "_first_id"), doc == F.col("_first_id"), "left")
-    kept = _kept_words(doc.isNotNull(), text, F.col("_alone"), F.col("_first"), window_words)
+    first = _by_document(candidates.groupBy("h").agg(F.min("id").alias("id")), returned)
+    joined = texts.join(first.withColumnRenamed("id", returned_id), doc == F.col(returned_id), "left")
+    kept = _kept_words(doc.isNotNull(), text, F.col(own), F.col(returned), window_words)
     return joined.select(*[F.col(f"`{c}`") for c in docs.columns], kept.alias(into))
