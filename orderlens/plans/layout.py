@@ -140,15 +140,20 @@ def _partition_key() -> Column:
     )
 
 
+#: Ids that are broadcast at most: with their hash table, about 250 MB.
+MOST_BROADCAST_IDS = 4_000_000
+
+
 def merge_into_layout(spark: SparkSession, path: str, changes: DataFrame,
-                      max_broadcast_ids: int = 2_000_000) -> None:
+                      max_broadcast_ids: int = MOST_BROADCAST_IDS) -> None:
     """Bring the layout at ``path`` up to date with ``changes``.
 
     Afterwards the folder holds one row per order id, its latest row over the
     folder and the change set (NULL order ids are dropped), each in the
-    partition of its status day.  Only orders that are contested (seen in
-    the change set, or more than once in the folder) are resolved, with a
-    shuffle of their rows only.
+    partition of its status day.  The stored rows of an order are resolved
+    only if it has several, or one and a change.  Such orders are found by
+    their ids alone, and are few beside the table, so that all other stored
+    rows are copied without a shuffle.
 
     The new content of the changed partitions is first staged as a numbered
     snapshot under ``_merge_staged`` (with the partition keys under
@@ -163,46 +168,54 @@ def merge_into_layout(spark: SparkSession, path: str, changes: DataFrame,
     folder = read_order_layout(spark, path)
     incoming = layout_rows(changes).filter(F.col("order_id").isNotNull())
 
-    ids = folder.select("order_id").filter(F.col("order_id").isNotNull())
-    repeated = ids.groupBy("order_id").count().filter(F.col("count") > 1).select("order_id")
-    contested = repeated.unionByName(incoming.select("order_id")).distinct()
+    # Both tables are read several times below, so they are written once.
+    work = fresh_folder(spark, "layout-merge")
+    own = [write_snapshot(_contested_ids(folder, incoming), f"{work}/contested")]
+    contested = spark.read.schema("order_id bigint").parquet(own[0])
     if fits_broadcast(contested, max_broadcast_ids):
         contested = F.broadcast(contested)
-
-    resolved_rows = folder.filter(F.col("order_id").isNull()) \
-        .unionByName(folder.join(contested, "order_id", "left_semi"))
     candidates = (
         folder.join(contested, "order_id", "left_semi").withColumn("_src", F.lit(0))
         .unionByName(incoming.withColumn("_src", F.lit(1)))
         .withColumn("_keep", -F.col("_src"))
     )
-    winners = latest_per_key(candidates, "order_id", "status_at",
-                             columns=[*LAYOUT_COLUMNS, "_src"], tie_breaker="_keep")
+    latest = latest_per_key(candidates, "order_id", "status_at",
+                            columns=[*LAYOUT_COLUMNS, "_src"], tie_breaker="_keep")
+    own.append(write_snapshot(latest, f"{work}/winners"))
+    winners = spark.read.schema(latest.schema).parquet(own[1])
 
     # A partition changes when some resolved row of it is not a winner, or a
     # winner from the change set lands in it.
-    before = resolved_rows.groupBy(_partition_key().alias("_p")).agg(
-        F.count(F.lit(1)).alias("_before"))
+    resolved = F.col("order_id").isNull() | F.col("_contested").isNotNull()
+    before = (folder.join(contested.withColumn("_contested", F.lit(True)), "order_id", "left")
+              .groupBy(_partition_key().alias("_p"))
+              .agg(F.count(F.lit(1)).alias("_total"), F.count(F.when(resolved, F.lit(1))).alias("_before")))
     after = winners.groupBy(_partition_key().alias("_p")).agg(
         F.count(F.when(F.col("_src") == 0, F.lit(1))).alias("_kept"),
         F.count(F.when(F.col("_src") == 1, F.lit(1))).alias("_added"))
-    total = folder.groupBy(_partition_key().alias("_p")).agg(F.count(F.lit(1)).alias("_total"))
-    stats = (before.join(after, "_p", "full").join(total, "_p", "left")
-             .na.fill(0, ["_before", "_kept", "_added", "_total"]))
+    stats = before.join(after, "_p", "full").na.fill(0, ["_before", "_kept", "_added", "_total"])
     touched = stats.filter((F.col("_before") != F.col("_kept")) | (F.col("_added") > 0))
     remaining = F.col("_total") - F.col("_before") + F.col("_kept") + F.col("_added")
     # One row per partition of the layout: a bounded list, read on the driver.
     touched_rows = touched.select("_p", remaining.alias("_n")).collect()
-    if not touched_rows:
-        return
-    touched_keys = [r["_p"] for r in touched_rows]
-
-    untouched_rows = folder.filter(_partition_key().isin(touched_keys)) \
-        .filter(F.col("order_id").isNotNull()) \
-        .join(contested, "order_id", "left_anti")
-    new_content = untouched_rows.select(*LAYOUT_COLUMNS).unionByName(
-        winners.filter(_partition_key().isin(touched_keys)).select(*LAYOUT_COLUMNS))
-    replace_partitions(spark, path, new_content, {r["_p"]: r["_n"] for r in touched_rows})
+    if touched_rows:
+        in_touched = _partition_key().isin([r["_p"] for r in touched_rows])
+        others = folder.filter(in_touched).filter(F.col("order_id").isNotNull()) \
+            .join(contested, "order_id", "left_anti")
+        new_content = others.select(*LAYOUT_COLUMNS).unionByName(
+            winners.filter(in_touched).select(*LAYOUT_COLUMNS))
+        replace_partitions(spark, path, new_content, {r["_p"]: r["_n"] for r in touched_rows})
+    for snapshot in own:
+        drop_own_snapshot(spark, snapshot)
+
+
+def _contested_ids(folder: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Ids of the orders in the folder that have another row there or in the
+    change set.  Only ids are shuffled."""
+    ids = folder.select("order_id", F.lit(1).alias("stored")).filter(F.col("order_id").isNotNull()) \
+        .unionByName(incoming.select("order_id", F.lit(0).alias("stored")))
+    counted = ids.groupBy("order_id").agg(F.max("stored").alias("stored"), F.count(F.lit(1)).alias("rows"))
+    return counted.filter("stored = 1 AND rows > 1").select("order_id")
 
 
 def compact_layout(spark: SparkSession, path: str, before: date, rows_per_file: int | None = None) -> None:
