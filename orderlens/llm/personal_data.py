@@ -30,8 +30,6 @@ from orderlens.llm.tables import free_name, staged
 STRICT_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*STRICT_KINDS, "likely")
 
-#: Proposals of each label that train and calibrate the trees, at most.
-SAMPLE_PROPOSALS = 10_000
 PRECISION = 0.98
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -197,32 +195,30 @@ def _threshold(judged: DataFrame, precision: float) -> float:
 
 
 def _examples(proposed: DataFrame) -> DataFrame:
-    """Labelled proposals, sampled for each label by itself and weighted by how
-    many the corpus has, and the usual examples."""
+    """All labelled proposals and the usual examples.  Proposals that look the
+    same to the trees are one row, weighted by their number, so the table grows
+    with the variety of formats and not with the corpus."""
     columns = "label double, weight double, held boolean, format array<double>"
-    examples = proposed.sparkSession.createDataFrame(_usual_examples(), columns)
-    counts = proposed.filter("label IS NOT NULL").groupBy("label").count().collect()
-    for label, count in counts:
-        sample = proposed.filter(F.col("label") == label).orderBy(
-            F.xxhash64("row", "start"), "row", "start").limit(SAMPLE_PROPOSALS)
-        examples = examples.unionByName(sample.select(
-            "label", F.lit(max(1.0, count / SAMPLE_PROPOSALS)).alias("weight"),
-            (F.pmod(F.xxhash64("row"), F.lit(4)) == 0).alias("held"), "format",
-        ))
-    return staged(examples, "proposal-sample")
+    usual = proposed.sparkSession.createDataFrame(_usual_examples(), columns)
+    traits = [F.get("format", F.lit(k)).alias(f"x{k}") for k in range(len(_format("", "")))]
+    counted = proposed.filter("label IS NOT NULL").groupBy(
+        "label", (F.pmod(F.xxhash64("row"), F.lit(4)) == 0).alias("held"), *traits
+    ).agg(F.count(F.lit(1)).cast("double").alias("weight")).select(
+        "label", "weight", "held", F.array(*[f"x{k}" for k in range(len(traits))]).alias("format"))
+    return staged(usual.unionByName(counted), "proposal-examples")
 
 
 def _accepted(proposed: DataFrame, precision: float) -> DataFrame:
     """The proposals without a label that the trees accept."""
-    sample = _examples(proposed)
+    examples = _examples(proposed)
     trees = GBTClassifier(labelCol="label", featuresCol="x", weightCol="weight", maxIter=12, maxDepth=4, seed=5)
-    model = trees.fit(sample.filter("NOT held").select("label", "weight", array_to_vector("format").alias("x")))
+    model = trees.fit(examples.filter("NOT held").select("label", "weight", array_to_vector("format").alias("x")))
 
     def judged(rows: DataFrame) -> DataFrame:
         scored = model.transform(rows.withColumn("x", array_to_vector("format")))
         return scored.withColumn("p", vector_to_array("probability")[1])
 
-    threshold = _threshold(judged(sample.filter("held")), precision)
+    threshold = _threshold(judged(examples.filter("held")), precision)
     return judged(proposed.filter("label IS NULL")).filter(F.col("p") >= threshold).select("row", "start", "end")
 
 
