@@ -19,6 +19,7 @@ it has members.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -37,11 +38,13 @@ FRAGMENTS = 8
 #: Documents met per n-gram in each round; the last round has no bound.
 ROUNDS = (2, None)
 
-#: Frequent n-grams are found in a sample of this many documents, and at most
-#: so many are listed.  The list only decides the order, never the result.
-SAMPLE_DOCUMENTS = 10_000
+#: The most frequent n-grams of all documents are listed, at most so many.  The
+#: list only decides the order, never the result.
 MOST_FREQUENT = 100_000
 _FREQUENT_FROM = 4
+#: N-grams that a task counts together.  Those that occur once among so many
+#: are left out there, so rare ones are never shuffled.
+_COUNTED_TOGETHER = 2_000_000
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -59,12 +62,33 @@ def _shingle_column(text: Column | str, words: int) -> Column:
     return find(text)
 
 
+def _repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """N-grams that several of the sets have, and how many do."""
+    found, counts = np.unique(np.concatenate(sets), return_counts=True)
+    several = counts > 1
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found[several].view(np.int64)), pa.array(counts[several], pa.int64())], names=["h", "documents"])
+
+
 def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of frequent n-grams and their counts in the sample."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
+    """Hashes of the most frequent n-grams, and in how many documents each was
+    counted."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                sets.append(shingles(text.as_py(), words))
+                size += len(sets[-1])
+                if size >= _COUNTED_TOGETHER:
+                    yield _repeated(sets)
+                    sets, size = [], 0
+        if sets:
+            yield _repeated(sets)
+
     rows = (
-        docs.sample(share, seed=7).select(F.explode(_shingle_column("text", words)).alias("h"))
-        .groupBy("h").count().filter(F.col("count") >= _FREQUENT_FROM)
+        docs.select("text").mapInArrow(count, "h bigint, documents bigint")
+        .groupBy("h").agg(F.sum("documents").alias("count")).filter(F.col("count") >= _FREQUENT_FROM)
         .orderBy(F.desc("count"), "h").limit(MOST_FREQUENT).collect()
     )
     hashes = np.array([r["h"] for r in rows], dtype=np.int64).view(np.uint64)
@@ -80,7 +104,7 @@ def _digest(found: np.ndarray) -> int:
 
 def _weights(found: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Place of n-grams in the global order before their hash: 0 if rare, else
-    their count in the sample."""
+    their count."""
     listed, counts = frequent
     if not len(listed):
         return np.zeros(len(found), dtype=np.int64)
