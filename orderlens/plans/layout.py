@@ -300,13 +300,19 @@ def _apply_staged_merge(spark: SparkSession, path: str, number: int) -> None:
     write_snapshot(record, f"{root}/{_APPLIED}", number)
 
 
+def _with_file_number(content: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows, each with the number of the file in its partition that it goes
+    to.  All rows are shuffled with these columns, so there are no others."""
+    keyed = content.withColumn("partition_key", _partition_key()).join(F.broadcast(keys), "partition_key")
+    number = F.pmod(F.xxhash64("order_id", "reference_no", "status_at"), F.col("files"))
+    return keyed.select(*LAYOUT_COLUMNS, number.cast("int").alias("file"))
+
+
 def _write_files(content: DataFrame, keys: DataFrame, path: str) -> None:
     """Overwrite the partitions that ``content`` has rows of, each with about as
     many files as ``keys`` says: rows are dealt to that many tasks."""
-    dealt = content.withColumn("partition_key", _partition_key()).join(F.broadcast(keys), "partition_key").withColumn(
-        "file", F.pmod(F.xxhash64("order_id", "reference_no", "status_at"), F.col("files")))
     tasks = _write_tasks(content.sparkSession, None)
-    (dealt.repartition(tasks, "partition_key", "file").select(*LAYOUT_COLUMNS)
+    (_with_file_number(content, keys).repartition(tasks, *PARTITION_COLUMNS, "file").select(*LAYOUT_COLUMNS)
      .sortWithinPartitions(*_CLUSTER_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(path))
 

@@ -89,3 +89,11 @@ def test_a_second_write_replaces_the_whole_folder(spark, tmp_path):
     plain = spark.read.parquet(path)
     assert sorted(r["order_id"] for r in plain.collect()) == [4, 5]
     assert plain.filter(F.col("status_day") == date(2024, 3, 6)).count() == 1
+
+
+def test_rows_are_shuffled_with_their_file_number_only(spark):
+    rows = layout.layout_rows(spark.createDataFrame([order(k, 5) for k in range(50)], ORDER_FACTS_SCHEMA))
+    keys = spark.createDataFrame([("1|2024-03-05", 3)], "partition_key string, files bigint")
+    numbered = layout._with_file_number(rows, keys)
+    assert numbered.columns == [*layout.LAYOUT_COLUMNS, "file"]
+    assert {r["file"] for r in numbered.select("file").collect()} == {0, 1, 2}
